@@ -8,9 +8,11 @@ infinite cells.
 Spark's JSON reader stops after the first value and ignores what follows it,
 so the body is read inside an array that ends with a marker element: trailing
 text, a second value or a cut body all break that array or change its length.
-Per-field JSON types come from two views of the same object: a map of raw value
-texts (presence and null) and a typed struct read with partial results, where a
-field of the wrong JSON type is null while its neighbours survive.
+Per-field JSON types come from views of the same object read by name: the raw
+value texts (null when absent or null) and the values typed as numbers or
+booleans, read with partial results so that a field of the wrong JSON type is
+null while its neighbours survive. A bare non-finite number reads back as its
+name in double quotes, which no quoted string of the same name produces.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ _CORRUPT = "_unreadable"
 
 # Column names added by ``with_body``.
 OBJ = "_body_obj"
+RAW = "_body_raw"
 TYPED = "_body_typed"
 
 _INF = float("inf")
@@ -79,13 +82,64 @@ def typed_struct(text: Column, numbers: Iterable[str], booleans: Iterable[str] =
     return F.from_json(text, T.StructType(fields), opts)
 
 
+def raw_struct(text: Column, names: Iterable[str]) -> Column:
+    """The named fields' raw value texts: null when absent or null."""
+    fields = [T.StructField(n, T.StringType()) for n in names]
+    return F.from_json(text, T.StructType(fields), READ_OPTIONS)
+
+
 def with_body(df: DataFrame, text: str, numbers: Iterable[str], booleans: Iterable[str] = ()) -> DataFrame:
-    """Add the two views of the body that the field tests below read."""
+    """Add the views of the body that the field tests below read.
+
+    The readers run inside a generator that emits exactly one row per input
+    row. Field tests refer to the views many times; as plain projections, the
+    optimizer would push later filters below them and inline a JSON read into
+    every reference. A generator is a boundary such filters stay above, so
+    each body is read once.
+    """
     numbers, booleans = list(numbers), list(booleans)
-    out = df.withColumn(OBJ, object_map(F.col(text)))
+    views = [object_map(F.col(text)).alias(OBJ)]
     if numbers or booleans:
-        out = out.withColumn(TYPED, typed_struct(F.col(text), numbers, booleans))
-    return out
+        views.append(raw_struct(F.col(text), numbers + booleans).alias(RAW))
+        views.append(typed_struct(F.col(text), numbers, booleans).alias(TYPED))
+    return df.select("*", F.inline(F.array(F.struct(*views))))
+
+
+# Field tests are written as SQL text and turned into columns with one
+# ``expr`` call each: conditions over 31 fields would otherwise take thousands
+# of separate column-building calls from Python.
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parsed_sql() -> str:
+    return f"({OBJ} IS NOT NULL)"
+
+
+def is_number_sql(name: str) -> str:
+    v, r = f"{TYPED}.{_q(name)}", f"{RAW}.{_q(name)}"
+    return f"({OBJ} IS NOT NULL AND {v} IS NOT NULL AND (abs({v}) < double('inf') OR startswith({r}, '\"')))"
+
+
+def is_finite_number_sql(name: str) -> str:
+    return f"({OBJ} IS NOT NULL AND abs({TYPED}.{_q(name)}) < double('inf'))"
+
+
+def is_other_sql(name: str) -> str:
+    return f"({OBJ} IS NOT NULL AND {RAW}.{_q(name)} IS NOT NULL AND NOT {is_number_sql(name)})"
+
+
+def number_sql(name: str) -> str:
+    return f"(CASE WHEN {is_number_sql(name)} THEN {TYPED}.{_q(name)} END)"
+
+
+def any_sql(parts: Iterable[str]) -> str:
+    return "(" + " OR ".join(parts) + ")"
+
+
+def all_sql(parts: Iterable[str]) -> str:
+    return "(" + " AND ".join(parts) + ")"
 
 
 def parsed() -> Column:
@@ -97,46 +151,51 @@ def key_count() -> Column:
 
 
 def present(name: str) -> Column:
+    """The key occurs in a parsed object (with any value, null included)."""
     return F.coalesce(F.map_contains_key(F.col(OBJ), name), F.lit(False))
 
 
-def _raw(name: str) -> Column:
-    return F.col(OBJ).getItem(name)
-
-
 def is_null(name: str) -> Column:
-    return present(name) & _raw(name).isNull()
+    return present(name) & F.col(RAW).getField(name).isNull()
 
 
 def is_number(name: str) -> Column:
     """The key holds a JSON number; bare NaN and infinities included, quoted ones not."""
-    value = F.col(TYPED).getField(name)
-    finite = ~(F.isnan(value) | (F.abs(value) == F.lit(_INF)))
-    return F.coalesce(
-        present(name) & _raw(name).isNotNull() & value.isNotNull() & (finite | _raw(name).startswith('"')),
-        F.lit(False),
-    )
+    return F.coalesce(F.expr(is_number_sql(name)), F.lit(False))
 
 
 def is_finite_number(name: str) -> Column:
-    value = F.col(TYPED).getField(name)
-    return is_number(name) & ~F.isnan(value) & (F.abs(value) < F.lit(_INF))
+    """The key holds a finite JSON number (a typed value is finite only when it was a number)."""
+    return F.coalesce(F.expr(is_finite_number_sql(name)), F.lit(False))
 
 
 def is_other(name: str) -> Column:
-    """Present with a non-null value that is not a number: text, boolean, array or object."""
-    return present(name) & _raw(name).isNotNull() & ~is_number(name)
+    """A non-null value that is not a number: text, boolean, array or object."""
+    return F.coalesce(F.expr(is_other_sql(name)), F.lit(False))
+
+
+def any_other(names: Iterable[str]) -> Column:
+    return F.coalesce(F.expr(any_sql(is_other_sql(n) for n in names)), F.lit(False))
+
+
+def all_finite(names: Iterable[str]) -> Column:
+    return F.coalesce(F.expr(all_sql(is_finite_number_sql(n) for n in names)), F.lit(False))
 
 
 def number(name: str) -> Column:
     """The key's value when it is a number, else null."""
-    return F.when(is_number(name), F.col(TYPED).getField(name))
+    return F.expr(number_sql(name))
+
+
+def typed_value(name: str) -> Column:
+    """The typed value, which for a finite result is the number itself."""
+    return F.col(TYPED).getField(name)
 
 
 def boolean(name: str) -> Column:
     """The key's value when it is true or false, else null."""
-    return F.when(present(name), F.col(TYPED).getField(name))
+    return F.when(parsed(), F.col(TYPED).getField(name))
 
 
 def drop_body(df: DataFrame) -> DataFrame:
-    return df.drop(OBJ, TYPED)
+    return df.drop(OBJ, RAW, TYPED)

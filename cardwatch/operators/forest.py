@@ -125,22 +125,26 @@ class FrozenForest:
             cond = cond & F.col(f).isNotNull() & (F.abs(F.col(f)) < F.lit(float("inf")))
         return cond
 
-    def score(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    def score(self, df: DataFrame, keep: list[str] | None = None, keep_unscorable: bool = False) -> DataFrame:
         """Rows with all features finite get ``fraud_probability`` and ``prediction``.
 
-        Other rows are not scored and are left out. ``keep`` picks the input
-        columns to pass on (default: all).
+        Other rows are left out, or with ``keep_unscorable`` passed on with null
+        scores. ``keep`` picks the input columns to pass on (default: all).
         """
         keep = list(df.columns) if keep is None else list(dict.fromkeys(keep))
-        scorable = df.where(self._finite())
+        scorable = df if keep_unscorable else df.where(self._finite())
         if self.node_count() <= MAX_COMPILED_NODES:
             staged = scorable.select(
-                *keep, *[self.scaled(j).alias(f"_scaled{j}") for j in range(len(self.features))]
+                *keep,
+                self._finite().alias("_finite"),
+                *[self.scaled(j).alias(f"_scaled{j}") for j in range(len(self.features))],
             )
-            scored = staged.select(*keep, self.probability().alias(PROBABILITY))
+            prob = F.when(F.col("_finite"), self.probability())
+            scored = staged.select(*keep, prob.alias(PROBABILITY))
         else:
             scored = self._score_batches(scorable, keep)
-        return scored.withColumn(PREDICTION, (F.col(PROBABILITY) > F.lit(0.5)).cast("int"))
+        prediction = F.when(F.col(PROBABILITY).isNotNull(), (F.col(PROBABILITY) > F.lit(0.5)).cast("int"))
+        return scored.withColumn(PREDICTION, prediction)
 
     def arrays(self):
         """The forest as flat arrays: per node feature, threshold, children and score; per tree its root."""
@@ -175,7 +179,9 @@ class FrozenForest:
 
         def walk(batches):
             for pdf in batches:
-                x = (pdf[features].to_numpy(dtype=np.float64) - means) / stds
+                raw = pdf[features].to_numpy(dtype=np.float64)
+                finite = np.isfinite(raw).all(axis=1)
+                x = (np.where(np.isfinite(raw), raw, 0.0) - means) / stds
                 at = np.repeat(roots[None, :], len(x), axis=0)
                 rows = np.arange(len(x))[:, None]
                 for _ in range(max_steps):
@@ -187,7 +193,8 @@ class FrozenForest:
                     step = np.where(value <= thr[at], left[at], right[at])
                     at = np.where(inner, step, at)
                 out = pdf[keep].copy()
-                out[PROBABILITY] = score[at].sum(axis=1) / n_trees
+                # NaN becomes null on the way back to Spark: unscorable rows get no score.
+                out[PROBABILITY] = np.where(finite, score[at].sum(axis=1) / n_trees, np.nan)
                 yield out
 
         fields = [df.schema[c] for c in keep]

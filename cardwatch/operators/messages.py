@@ -69,12 +69,12 @@ def conform_messages(df: DataFrame) -> DataFrame:
     or an object leaves the whole message out.
     """
     b = _body(df, S.TRANSACTION_FIELDS)
-    ok = J.parsed() & ~_any([J.is_other(f) for f in S.TRANSACTION_FIELDS])
+    ok = J.parsed() & ~J.any_other(S.TRANSACTION_FIELDS)
     return b.where(ok).select("partition", "offset", *[J.number(f).alias(f) for f in S.TRANSACTION_FIELDS])
 
 
 def _label_value() -> Column:
-    x = F.col(J.TYPED).getField(S.LABEL)
+    x = J.typed_value(S.LABEL)
     in_range = J.is_finite_number(S.LABEL) & (x > F.lit(_INT_MIN - 1.0)) & (x < F.lit(_INT_MAX + 1.0))
     return F.when(~J.present(S.LABEL), F.lit(0)).when(in_range, x.cast("int"))
 
@@ -102,7 +102,7 @@ def reject_reason() -> Column:
         .when(F.col(TEXT).isNull(), "bad_utf8")
         .when(~J.parsed() & J.is_one_json_value(F.col(TEXT)), "not_object")
         .when(~J.parsed(), "not_json")
-        .when(_any([J.is_other(f) for f in S.NUMERIC_FIELDS]), "bad_field")
+        .when(J.any_other(S.NUMERIC_FIELDS), "bad_field")
         .when(~_label_ok(), "bad_label")
     )
 
@@ -160,14 +160,14 @@ def feature_projection(df: DataFrame) -> DataFrame:
 
 
 def scorable_condition() -> Column:
-    return J.parsed() & _all([J.is_finite_number(f) for f in S.FEATURES])
+    return J.all_finite(S.FEATURES)
 
 
 def scorable_messages(df: DataFrame) -> DataFrame:
     """Messages whose 29 features are all present finite numbers: the only ones a model may score."""
     b = _body(df, S.FEATURES)
     return b.where(scorable_condition()).select(
-        "partition", "offset", *[F.col(J.TYPED).getField(f).alias(f) for f in S.FEATURES]
+        "partition", "offset", *[J.typed_value(f).alias(f) for f in S.FEATURES]
     )
 
 
