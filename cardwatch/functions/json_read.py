@@ -199,3 +199,14 @@ def boolean(name: str) -> Column:
 
 def drop_body(df: DataFrame) -> DataFrame:
     return df.drop(OBJ, RAW, TYPED)
+
+
+def project(df: DataFrame, keep: Iterable[str], columns: dict[str, Column]) -> DataFrame:
+    """``keep`` columns plus named value columns, emitted through a one-row generator.
+
+    Projecting many fields of the typed view as aliases lets the optimizer
+    rewrite every constraint once per alias, which grows exponentially with
+    the number of fields; generated columns are plain new columns.
+    """
+    fields = [c.alias(n) for n, c in columns.items()]
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))

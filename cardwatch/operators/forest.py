@@ -140,7 +140,11 @@ class FrozenForest:
                 *[self.scaled(j).alias(f"_scaled{j}") for j in range(len(self.features))],
             )
             prob = F.when(F.col("_finite"), self.probability())
-            scored = staged.select(*keep, prob.alias(PROBABILITY))
+            # Emitted through a one-row generator: filters on the score then stay
+            # above it instead of being inlined into, and expanded through, the trees.
+            scored = staged.select(*keep, prob.alias("_probability")).select(
+                *keep, F.inline(F.array(F.struct(F.col("_probability").alias(PROBABILITY))))
+            )
         else:
             scored = self._score_batches(scorable, keep)
         prediction = F.when(F.col(PROBABILITY).isNotNull(), (F.col(PROBABILITY) > F.lit(0.5)).cast("int"))

@@ -7,8 +7,6 @@ transformation (no shuffle) and works on streams as well as tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +52,6 @@ def parse_messages(df: DataFrame) -> DataFrame:
     )
 
 
-def _all(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
-
-
 def conform_messages(df: DataFrame) -> DataFrame:
     """The 31 transaction fields as doubles, for objects whose fields are all absent, null or numbers.
 
@@ -166,9 +156,7 @@ def scorable_condition() -> Column:
 def scorable_messages(df: DataFrame) -> DataFrame:
     """Messages whose 29 features are all present finite numbers: the only ones a model may score."""
     b = _body(df, S.FEATURES)
-    return b.where(scorable_condition()).select(
-        "partition", "offset", *[J.typed_value(f).alias(f) for f in S.FEATURES]
-    )
+    return J.project(b.where(scorable_condition()), ["partition", "offset"], {f: J.typed_value(f) for f in S.FEATURES})
 
 
 def annotated_text(text: Column) -> Column:

@@ -77,11 +77,9 @@ def rule_model_overlap(spark: SparkSession, tables_dir: str, model_id: str = "sa
     """Messages counted by which detectors would flag them: both, rule_only, model_only or neither."""
     forest = load_forest(read_table(spark, tables_dir, FOREST_NODES), read_table(spark, tables_dir, SCALER_STATS), model_id)
     body = J.with_body(M.with_text(_messages(spark, tables_dir)), M.TEXT, S.FEATURES)
-    flagged = body.select(
-        "partition", "offset",
-        (J.parsed() & amount_alerts(J.number("Amount"), threshold)).alias("rule"),
-        *[F.when(J.parsed(), F.col(J.TYPED).getField(f)).alias(f) for f in S.FEATURES],
-    )
+    values = {"rule": J.parsed() & amount_alerts(J.number("Amount"), threshold)}
+    values.update({f: F.when(J.parsed(), J.typed_value(f)) for f in S.FEATURES})
+    flagged = J.project(body, ["partition", "offset"], values)
     scored = forest.score(flagged, keep=["rule"], keep_unscorable=True)
     model = F.coalesce(F.col(PROBABILITY) > F.lit(0.5), F.lit(False))
     rule = F.col("rule")

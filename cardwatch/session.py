@@ -23,6 +23,23 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Runtime settings the message and scoring jobs apply to the session they are
+# given. Inferring constraints through projections of 30 parsed fields grows
+# exponentially with the number of fields and can exhaust the driver's heap
+# during planning; the only thing lost is inferred not-null filters.
+JOB_SQL_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+RECOMMENDED_CONF.update(JOB_SQL_CONF)
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``JOB_SQL_CONF`` to a running session."""
+    for key, value in JOB_SQL_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
 
 def build_session(master: str | None = None, app_name: str = "cardwatch", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on."""

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.session import tune
+
 HISTORY = "txn_history"
 MESSAGES = "txn_messages"
 ALERTS = "alert_messages"
@@ -24,6 +26,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    tune(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -33,6 +36,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     A table may be one file or a folder of part files. File stream sources
     list folders, so a single file is selected by name within its folder.
     """
+    tune(spark)
     schema = spark.read.parquet(table_path(folder, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
