@@ -102,8 +102,10 @@ class FrozenForest:
             return F.lit(float(node.score))
         if depth > 200:
             raise ValueError("tree deeper than 200 levels")
+        # A split without a threshold compares as unknown, so rows go right, as in SQL.
+        threshold = F.lit(None).cast("double") if node.threshold is None else F.lit(float(node.threshold))
         return F.when(
-            scaled[node.feature] <= F.lit(float(node.threshold)),
+            scaled[node.feature] <= threshold,
             self._tree(tree, node.left, scaled, depth + 1),
         ).otherwise(self._tree(tree, node.right, scaled, depth + 1))
 
@@ -163,7 +165,8 @@ class FrozenForest:
             for nid in order:
                 n = tree[nid]
                 feat.append(n.feature)
-                thr.append(n.threshold if n.threshold is not None else 0.0)
+                # No threshold: every (finite) value goes right.
+                thr.append(n.threshold if n.threshold is not None else float("-inf"))
                 left.append(at.get(n.left, at[nid]))
                 right.append(at.get(n.right, at[nid]))
                 score.append(n.score if n.score is not None else 0.0)
