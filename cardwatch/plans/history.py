@@ -11,6 +11,63 @@ from cardwatch.operators.rules import rule_filter
 from cardwatch.sources.tables import HISTORY, read_table
 
 
+FEATURE_NAMES = [f"V{i}" for i in range(1, 29)] + ["Amount"]
+
+# Reference SQL (DuckDB) for the queries whose results SQL states exactly.
+AMOUNTS_ABOVE_THRESHOLD_SQL = """
+SELECT * FROM txn_history WHERE Amount > 2000 AND NOT isnan(Amount)
+"""
+
+LABEL_AS_DOUBLE_SQL = """
+SELECT * REPLACE (CAST(Class AS DOUBLE) AS Class) FROM txn_history
+"""
+
+FEATURES_AND_LABEL_SQL = """
+SELECT * EXCLUDE (Time, Class), CAST(Class AS DOUBLE) AS label FROM txn_history
+"""
+
+CLASS_SHARES_SQL = """
+SELECT Class, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM txn_history GROUP BY Class
+"""
+
+RULE_CONFUSION_SQL = """
+WITH t AS (
+  SELECT Class, coalesce(Amount > 2000 AND NOT isnan(Amount), false) AS alert
+  FROM txn_history WHERE Class IN (0, 1))
+SELECT count(*) FILTER (WHERE alert AND Class = 1) AS tp,
+       count(*) FILTER (WHERE alert AND Class = 0) AS fp,
+       count(*) FILTER (WHERE NOT alert AND Class = 1) AS fn,
+       count(*) FILTER (WHERE NOT alert AND Class = 0) AS tn,
+       tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS recall
+FROM t
+"""
+
+SAMPLE_QUOTAS_SQL = """
+WITH c AS (SELECT Class, count(*) AS n_c FROM txn_history GROUP BY Class),
+     k AS (SELECT *, sum(n_c) OVER () AS n, floor(sum(n_c) OVER () * 5 / 100)::HUGEINT AS k FROM c),
+     q AS (SELECT *, (k * n_c) // n AS base, (k * n_c) % n AS rem FROM k),
+     r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, Class) AS rk, k - sum(base) OVER () AS leftover FROM q)
+SELECT Class, n_c AS rows_in_class,
+       CAST(base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS BIGINT) AS sample_rows,
+       CAST(k AS BIGINT) AS total_sample
+FROM r
+"""
+
+# The table is read once (materialized) so that no NaN test is pushed into the Parquet scan.
+FEATURE_STATISTICS_SQL = "WITH h AS MATERIALIZED (SELECT * FROM txn_history)\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, {i} AS position, count(*) AS rows,
+       count(*) FILTER (WHERE {f} IS NULL) AS nulls, count(*) FILTER (WHERE isnan({f})) AS nans,
+       avg({f}) FILTER (WHERE NOT isnan({f})) AS mean,
+       stddev_samp({f}) FILTER (WHERE NOT isnan({f})) AS stddev_samp,
+       stddev_pop({f}) FILTER (WHERE NOT isnan({f})) AS stddev_pop,
+       min({f}) FILTER (WHERE NOT isnan({f})) AS min, max({f}) FILTER (WHERE NOT isnan({f})) AS max
+FROM h"""
+    for i, f in enumerate(FEATURE_NAMES)
+)
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, HISTORY)
 

@@ -13,6 +13,32 @@ from cardwatch.session import Workspace
 from cardwatch.sources.tables import FOREST_NODES, HISTORY, LAKE, SCALER_STATS, read_messages, read_table, table_path
 
 
+# Reference SQL (DuckDB) for the queries whose results SQL states exactly.
+HOURS_IN_RANGE_SQL = """
+SELECT * FROM lake_archive WHERE ingest_hour BETWEEN '2026-03-05--00' AND '2026-03-05--23'
+"""
+
+DISTINCT_TRANSACTIONS_SQL = """
+SELECT Time, V1, V2, V3, V4, V5, V6, V7, V8, V9, V10, V11, V12, V13, V14, V15, V16, V17, V18, V19, V20, V21, V22, V23, V24, V25, V26, V27, V28, Amount, Class, min(ingest_hour) AS ingest_hour, count(*) AS copies
+FROM lake_archive GROUP BY ALL
+"""
+
+RETRAINABLE_ROWS_SQL = """
+SELECT V1, V2, V3, V4, V5, V6, V7, V8, V9, V10, V11, V12, V13, V14, V15, V16, V17, V18, V19, V20, V21, V22, V23, V24, V25, V26, V27, V28, Amount, Class FROM lake_archive
+WHERE isfinite(V1) AND isfinite(V2) AND isfinite(V3) AND isfinite(V4) AND isfinite(V5) AND isfinite(V6) AND isfinite(V7) AND isfinite(V8) AND isfinite(V9) AND isfinite(V10) AND isfinite(V11) AND isfinite(V12) AND isfinite(V13) AND isfinite(V14) AND isfinite(V15) AND isfinite(V16) AND isfinite(V17) AND isfinite(V18) AND isfinite(V19) AND isfinite(V20) AND isfinite(V21) AND isfinite(V22) AND isfinite(V23) AND isfinite(V24) AND isfinite(V25) AND isfinite(V26) AND isfinite(V27) AND isfinite(V28) AND isfinite(Amount) AND Class IN (0, 1)
+"""
+
+HOURLY_CLASS_SHARES_SQL = """
+SELECT ingest_hour, Class, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY ingest_hour) AS share
+FROM lake_archive GROUP BY ingest_hour, Class
+"""
+
+LAKE_AMOUNTS_ABOVE_THRESHOLD_SQL = """
+SELECT * FROM lake_archive WHERE Amount > 2000 AND NOT isnan(Amount)
+"""
+
+
 def _lake(spark: SparkSession, tables_dir: str, first_hour: str | None = None, last_hour: str | None = None) -> DataFrame:
     return L.read_lake(spark, table_path(tables_dir, LAKE), first_hour, last_hour)
 

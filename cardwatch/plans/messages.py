@@ -14,6 +14,23 @@ from cardwatch.operators.rules import amount_alerts
 from cardwatch.sources.tables import FOREST_NODES, SCALER_STATS, read_messages, read_table
 
 
+# Reference SQL (DuckDB) for the queries whose results SQL states exactly.
+OUT_OF_ORDER_MESSAGES_SQL = """
+WITH m AS (
+  SELECT partition, "offset", timestamp,
+         max(timestamp) OVER (PARTITION BY partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM txn_messages)
+SELECT partition, "offset", timestamp, epoch_ms(prior_max) - epoch_ms(timestamp) AS lag_ms
+FROM m WHERE timestamp < prior_max
+"""
+
+RESENT_BODIES_SQL = """
+SELECT value, count(*) AS copies, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM txn_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, tables_dir)
 

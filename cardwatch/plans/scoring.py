@@ -11,6 +11,33 @@ from cardwatch.operators.history import confusion, with_ratios
 from cardwatch.sources.tables import FOREST_NODES, HISTORY, SCALER_STATS, read_table
 
 
+# Reference SQL (DuckDB): walk every tree of the model node by node with a recursive query.
+FOREST_SCORES_SQL = """
+WITH RECURSIVE
+rows AS (SELECT row_number() OVER () AS rid, * FROM txn_history WHERE isfinite(V1) AND isfinite(V2) AND isfinite(V3) AND isfinite(V4) AND isfinite(V5) AND isfinite(V6) AND isfinite(V7) AND isfinite(V8) AND isfinite(V9) AND isfinite(V10) AND isfinite(V11) AND isfinite(V12) AND isfinite(V13) AND isfinite(V14) AND isfinite(V15) AND isfinite(V16) AND isfinite(V17) AND isfinite(V18) AND isfinite(V19) AND isfinite(V20) AND isfinite(V21) AND isfinite(V22) AND isfinite(V23) AND isfinite(V24) AND isfinite(V25) AND isfinite(V26) AND isfinite(V27) AND isfinite(V28) AND isfinite(Amount)),
+cols AS (UNPIVOT (SELECT rid, V1, V2, V3, V4, V5, V6, V7, V8, V9, V10, V11, V12, V13, V14, V15, V16, V17, V18, V19, V20, V21, V22, V23, V24, V25, V26, V27, V28, Amount FROM rows) ON V1, V2, V3, V4, V5, V6, V7, V8, V9, V10, V11, V12, V13, V14, V15, V16, V17, V18, V19, V20, V21, V22, V23, V24, V25, V26, V27, V28, Amount INTO NAME feature VALUE x),
+stats AS (SELECT * FROM scaler_stats WHERE model_id = 'full_20x5'),
+scaled AS (
+  SELECT c.rid, s.position, CASE WHEN s.with_mean THEN (c.x - s.mean) / s.std ELSE c.x / s.std END AS sx
+  FROM cols c JOIN stats s ON s.feature = c.feature),
+nodes AS (SELECT * FROM forest_nodes WHERE model_id = 'full_20x5'),
+walk AS (
+  SELECT r.rid, t.tree_id, 0 AS node_id FROM rows r, (SELECT DISTINCT tree_id FROM nodes) t
+  UNION ALL
+  SELECT w.rid, w.tree_id, CASE WHEN s.sx <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM walk w
+  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature_index >= 0
+  JOIN scaled s ON s.rid = w.rid AND s.position = n.feature_index),
+per_row AS (
+  SELECT w.rid, avg(n.impurity_stats[2] / list_sum(n.impurity_stats)) AS fraud_probability
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature_index = -1
+  GROUP BY w.rid)
+SELECT r.Time, r.Amount, r.Class, p.fraud_probability,
+       CASE WHEN p.fraud_probability > 0.5 THEN 1 ELSE 0 END AS prediction
+FROM per_row p JOIN rows r USING (rid)
+"""
+
+
 def _forest(spark: SparkSession, tables_dir: str, model_id: str) -> FrozenForest:
     return load_forest(read_table(spark, tables_dir, FOREST_NODES), read_table(spark, tables_dir, SCALER_STATS), model_id)
 
