@@ -70,10 +70,15 @@ def _bucket_bits(class_counts: list[int]) -> int:
 
 def _plan(df: DataFrame, label: str, fraction: float, seed: int):
     """Hash-keyed rows and, per class, the cut bucket and how many rows to take inside it."""
-    q = quotas(df, label, fraction)
-    q_rows = q.select(label, "rows_in_class", "sample_rows").collect()
-    if len(q_rows) > _MAX_CLASSES:
-        raise ValueError(f"{len(q_rows)} distinct labels; stratified sampling expects a few classes")
+    q_all = quotas(df, label, fraction)
+    q_all = q_all.select(label, "rows_in_class", "sample_rows").persist()
+    n_classes = q_all.count()
+    if n_classes > _MAX_CLASSES:
+        raise ValueError(f"{n_classes} distinct labels; stratified sampling expects a few classes")
+    q_rows = q_all.collect()
+    q_all.unpersist()
+    # The per-class quotas are a handful of rows; reuse them instead of counting again.
+    q = df.sparkSession.createDataFrame(q_rows, q_all.schema)
     bits = _bucket_bits([r["rows_in_class"] for r in q_rows])
 
     h1, h2 = _row_hashes(df, seed)

@@ -11,7 +11,7 @@ from cardwatch.operators import messages as M
 from cardwatch.operators import topics
 from cardwatch.operators.forest import PROBABILITY, load_forest
 from cardwatch.operators.rules import amount_alerts
-from cardwatch.sources.tables import FOREST_NODES, SCALER_STATS, read_messages, read_table
+from cardwatch.sources.tables import FOREST_NODES, MESSAGES, SCALER_STATS, read_messages, read_table
 
 
 # Reference SQL (DuckDB) for the queries whose results SQL states exactly.
@@ -77,16 +77,21 @@ def alert_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.alert_annotation(_messages(spark, tables_dir))
 
 
+def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captured topic as stored, for jobs that do not parse bodies."""
+    return read_table(spark, tables_dir, MESSAGES)
+
+
 def message_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.message_resends(_messages(spark, tables_dir))
+    return topics.message_resends(_topic(spark, tables_dir))
 
 
 def approx_distinct_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.approx_distinct_bodies(_messages(spark, tables_dir))
+    return topics.approx_distinct_bodies(_topic(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.late_messages(_messages(spark, tables_dir))
+    return topics.late_messages(_topic(spark, tables_dir))
 
 
 def rule_model_overlap(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100",
