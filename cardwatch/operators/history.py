@@ -148,3 +148,32 @@ def rule_alert_quality(df: DataFrame, threshold: float = S.AMOUNT_THRESHOLD) ->
     """Confusion counts, precision and recall of the amount rule against the labels."""
     alert = amount_alerts(F.col("Amount"), threshold)
     return with_ratios(df.agg(*confusion(alert, F.col(S.LABEL))))
+
+
+def rule_threshold_sweep(df: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Confusion counts, precision and recall of the amount rule at each threshold.
+
+    One aggregation computes the counts for every threshold side by side; the
+    wide row is then turned into one row per threshold, so the table is read
+    once however many thresholds are tried.
+    """
+    label = F.col(S.LABEL)
+    aggs = []
+    for i, t in enumerate(thresholds):
+        alert = amount_alerts(F.col("Amount"), t)
+        tp, fp, fn, tn = confusion(alert, label)
+        aggs += [tp.alias(f"tp{i}"), fp.alias(f"fp{i}"), fn.alias(f"fn{i}"), tn.alias(f"tn{i}")]
+    wide = df.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(float(t)).alias("threshold"),
+                F.col(f"tp{i}").alias("tp"),
+                F.col(f"fp{i}").alias("fp"),
+                F.col(f"fn{i}").alias("fn"),
+                F.col(f"tn{i}").alias("tn"),
+            )
+            for i, t in enumerate(thresholds)
+        ]
+    )
+    return with_ratios(wide.select(F.inline(rows)))

@@ -68,6 +68,24 @@ FROM h"""
 )
 
 
+# Amounts tried by the threshold sweep: 500 to 5000 in steps of 500.
+SWEEP_THRESHOLDS = tuple(float(t) for t in range(500, 5001, 500))
+
+RULE_THRESHOLD_SWEEP_SQL = """
+WITH t AS (SELECT unnest(range(500, 5001, 500))::DOUBLE AS threshold),
+a AS (SELECT t.threshold, h.Class, coalesce(h.Amount > t.threshold AND NOT isnan(h.Amount), false) AS alert
+      FROM txn_history h, t WHERE h.Class IN (0, 1))
+SELECT threshold,
+       count(*) FILTER (WHERE alert AND Class = 1) AS tp,
+       count(*) FILTER (WHERE alert AND Class = 0) AS fp,
+       count(*) FILTER (WHERE NOT alert AND Class = 1) AS fn,
+       count(*) FILTER (WHERE NOT alert AND Class = 0) AS tn,
+       tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS recall
+FROM a GROUP BY threshold
+"""
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, HISTORY)
 
@@ -134,3 +152,8 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str, relative_error
 
 def rule_alert_quality(spark: SparkSession, tables_dir: str, threshold: float = S.AMOUNT_THRESHOLD) -> DataFrame:
     return H.rule_alert_quality(_history(spark, tables_dir), threshold)
+
+
+def rule_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
+    """Precision and recall of the amount rule over a range of thresholds, to tune the threshold."""
+    return H.rule_threshold_sweep(_history(spark, tables_dir), thresholds)

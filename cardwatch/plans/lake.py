@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import history as H
@@ -92,3 +93,20 @@ def history_to_lake_backfill(spark: SparkSession, tables_dir: str, ingest_hour:
     lake_path = lake_path or Workspace(spark, "history_to_lake_backfill").path("lake")
     L.backfill_history(read_table(spark, tables_dir, HISTORY), lake_path, ingest_hour)
     return L.read_lake(spark, lake_path, ingest_hour, ingest_hour)
+
+
+def hourly_score_drift(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100") -> DataFrame:
+    """Per lake hour: rows, rows scored, mean fraud probability, alerts and alert share.
+
+    Watches the model over the archive: a shift in the mean score or the alert
+    share from hour to hour points at drift in the incoming transactions.
+    """
+    forest = load_forest(read_table(spark, tables_dir, FOREST_NODES), read_table(spark, tables_dir, SCALER_STATS), model_id)
+    scored = forest.score(_lake(spark, tables_dir), keep=[S.INGEST_HOUR, *S.FEATURES], keep_unscorable=True)
+    return scored.groupBy(S.INGEST_HOUR).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(PROBABILITY).alias("scored"),
+        F.avg(PROBABILITY).alias("mean_probability"),
+        F.count(F.when(F.col(PROBABILITY) > 0.5, 1)).alias("alerts"),
+        F.try_divide(F.count(F.when(F.col(PROBABILITY) > 0.5, 1)), F.count(PROBABILITY)).alias("alert_share"),
+    )

@@ -28,6 +28,7 @@ CASES = {
     "late_messages": (messages.late_messages, messages.OUT_OF_ORDER_MESSAGES_SQL),
     "message_resends": (messages.message_resends, messages.RESENT_BODIES_SQL),
     "frozen_forest_scores": (scoring.frozen_forest_scores, scoring.FOREST_SCORES_SQL),
+    "rule_threshold_sweep": (history.rule_threshold_sweep, history.RULE_THRESHOLD_SWEEP_SQL),
 }
 
 
