@@ -42,28 +42,29 @@ _MARK = "\u0000end-of-body"
 _CORRUPT = "_unreadable"
 
 # Column names added by ``with_body``.
-OBJ = "_body_obj"
+OK = "_body_ok"
 RAW = "_body_raw"
 TYPED = "_body_typed"
+TEXT = "_body_text"
 
 _INF = float("inf")
 
 
-def object_map(text: Column) -> Column:
-    """``map<string,string>`` of the body's top-level keys, or null.
+def is_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object.
 
-    Null unless the text is exactly one JSON object. Values are raw texts: a
-    nested value is its JSON, a string its content, and a bare non-finite
-    number its name in double quotes. Repeated keys keep the last value.
+    The body is read as the first element of an array that ends with a
+    marker object; only the marker's one field is converted, so the body's own
+    fields are checked for syntax and skipped.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(',{"' + _MARK_JSON + '":0}]'))
-    parts = F.from_json(wrapped, "array<map<string,string>>", READ_OPTIONS)
+    parts = F.from_json(wrapped, T.ArrayType(T.StructType([T.StructField(_MARK, T.IntegerType())])), READ_OPTIONS)
     whole = (
         (F.size(parts) == 2)
-        & F.map_contains_key(F.element_at(parts, 2), _MARK)
+        & (F.element_at(parts, 2).getField(_MARK) == 0)
         & F.element_at(parts, 1).isNotNull()
     )
-    return F.when(whole, F.element_at(parts, 1))
+    return F.coalesce(whole, F.lit(False))
 
 
 def is_one_json_value(text: Column) -> Column:
@@ -73,6 +74,11 @@ def is_one_json_value(text: Column) -> Column:
     return F.coalesce((F.size(parts) == 2) & (F.element_at(parts, 2) == F.lit(_MARK)), F.lit(False))
 
 
+def object_map(text: Column) -> Column:
+    """``map<string,string>`` of a body's top-level keys and raw value texts (repeated keys keep the last)."""
+    return F.from_json(text, "map<string,string>", READ_OPTIONS)
+
+
 def typed_struct(text: Column, numbers: Iterable[str], booleans: Iterable[str] = ()) -> Column:
     """The named fields read as doubles and booleans, each null unless it has that JSON type."""
     fields = [T.StructField(n, T.DoubleType()) for n in numbers]
@@ -91,18 +97,27 @@ def raw_struct(text: Column, names: Iterable[str]) -> Column:
 def with_body(df: DataFrame, text: str, numbers: Iterable[str], booleans: Iterable[str] = ()) -> DataFrame:
     """Add the views of the body that the field tests below read.
 
-    The readers run inside a generator that emits exactly one row per input
-    row. Field tests refer to the views many times; as plain projections, the
+    Every row gets the object check and the typed values. The raw value texts
+    are read only for rows that need them: a field of the wrong type (the typed
+    read reports it) or a non-finite value, whose spelling tells a bare ``NaN``
+    from a quoted one.
+
+    The readers run inside generators that emit exactly one row per input row.
+    Field tests refer to the views many times; as plain projections, the
     optimizer would push later filters below them and inline a JSON read into
     every reference. A generator is a boundary such filters stay above, so
     each body is read once.
     """
     numbers, booleans = list(numbers), list(booleans)
-    views = [object_map(F.col(text)).alias(OBJ)]
-    if numbers or booleans:
-        views.append(raw_struct(F.col(text), numbers + booleans).alias(RAW))
-        views.append(typed_struct(F.col(text), numbers, booleans).alias(TYPED))
-    return df.select("*", F.inline(F.array(F.struct(*views))))
+    out = df.select("*", F.inline(F.array(F.struct(F.col(text).alias(TEXT), is_object(F.col(text)).alias(OK)))))
+    if not (numbers or booleans):
+        return out
+    out = out.select("*", F.inline(F.array(F.struct(typed_struct(F.col(text), numbers, booleans).alias(TYPED)))))
+    odd = F.col(TYPED).getField(_CORRUPT).isNotNull()
+    for n in numbers:
+        odd = odd | ~(F.abs(F.col(TYPED).getField(n)) < F.lit(_INF))
+    raw = F.when(F.col(OK) & odd, raw_struct(F.col(text), numbers + booleans))
+    return out.select("*", F.inline(F.array(F.struct(raw.alias(RAW)))))
 
 
 # Field tests are written as SQL text and turned into columns with one
@@ -114,20 +129,22 @@ def _q(name: str) -> str:
 
 
 def parsed_sql() -> str:
-    return f"({OBJ} IS NOT NULL)"
+    return f"({OK})"
 
 
 def is_number_sql(name: str) -> str:
     v, r = f"{TYPED}.{_q(name)}", f"{RAW}.{_q(name)}"
-    return f"({OBJ} IS NOT NULL AND {v} IS NOT NULL AND (abs({v}) < double('inf') OR startswith({r}, '\"')))"
+    return f"({OK} AND {v} IS NOT NULL AND (abs({v}) < double('inf') OR startswith({r}, '\"')))"
 
 
 def is_finite_number_sql(name: str) -> str:
-    return f"({OBJ} IS NOT NULL AND abs({TYPED}.{_q(name)}) < double('inf'))"
+    return f"({OK} AND abs({TYPED}.{_q(name)}) < double('inf'))"
 
 
 def is_other_sql(name: str) -> str:
-    return f"({OBJ} IS NOT NULL AND {RAW}.{_q(name)} IS NOT NULL AND NOT {is_number_sql(name)})"
+    # Raw texts exist only for rows where some field is mistyped or non-finite;
+    # in every other row no requested field can be of another type.
+    return f"({OK} AND {RAW}.{_q(name)} IS NOT NULL AND NOT {is_number_sql(name)})"
 
 
 def number_sql(name: str) -> str:
@@ -143,20 +160,27 @@ def all_sql(parts: Iterable[str]) -> str:
 
 
 def parsed() -> Column:
-    return F.col(OBJ).isNotNull()
+    return F.col(OK)
 
 
 def key_count() -> Column:
-    return F.when(parsed(), F.size(F.col(OBJ)))
+    """Distinct top-level keys of a parsed object (reads the key map, so only where asked for)."""
+    return F.when(parsed(), F.size(object_map(F.col(TEXT))))
 
 
-def present(name: str) -> Column:
-    """The key occurs in a parsed object (with any value, null included)."""
-    return F.coalesce(F.map_contains_key(F.col(OBJ), name), F.lit(False))
+def is_empty_object() -> Column:
+    return parsed() & F.regexp_like(F.col(TEXT), F.lit(r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*$"))
+
 
+def present(name: str) -> Column:
+    """The key occurs in a parsed object (with any value, null included).
 
-def is_null(name: str) -> Column:
-    return present(name) & F.col(RAW).getField(name).isNull()
+    A typed or raw value proves presence; only rows with neither read the key map.
+    """
+    seen = F.col(TYPED).getField(name).isNotNull() | F.coalesce(F.col(RAW).getField(name).isNotNull(), F.lit(False))
+    return parsed() & F.when(seen, F.lit(True)).otherwise(
+        F.coalesce(F.map_contains_key(object_map(F.col(TEXT)), name), F.lit(False))
+    )
 
 
 def is_number(name: str) -> Column:
@@ -198,7 +222,7 @@ def boolean(name: str) -> Column:
 
 
 def drop_body(df: DataFrame) -> DataFrame:
-    return df.drop(OBJ, RAW, TYPED)
+    return df.drop(OK, RAW, TYPED, TEXT)
 
 
 def project(df: DataFrame, keep: Iterable[str], columns: dict[str, Column]) -> DataFrame:

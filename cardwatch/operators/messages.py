@@ -102,14 +102,17 @@ def ingest_hour(ts: Column) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), S.INGEST_HOUR_FORMAT)
 
 
-def archive_split(df: DataFrame) -> DataFrame:
+def archive_split(df: DataFrame, hour_from: str = "broker") -> DataFrame:
     """Every message with its conformed row and a ``reason`` (null for rows the lake keeps).
 
     Columns: ``partition, offset, timestamp, text, reason``, the 30 numeric
     fields as doubles, ``Class`` as int and ``ingest_hour``. Kept rows and
-    rejects are the two sides of one filter on ``reason``.
+    rejects are the two sides of one filter on ``reason``. ``ingest_hour`` is
+    the message's broker hour (``hour_from="broker"``, so a replay lands in the
+    same partitions) or the hour it is processed (``"processing"``).
     """
     b = _body(df, S.TRANSACTION_FIELDS)
+    clock = F.col("timestamp") if hour_from == "broker" else F.current_timestamp()
     return b.select(
         "partition",
         "offset",
@@ -118,7 +121,7 @@ def archive_split(df: DataFrame) -> DataFrame:
         reject_reason().alias("reason"),
         *[J.number(f).alias(f) for f in S.NUMERIC_FIELDS],
         _label_value().alias(S.LABEL),
-        ingest_hour(F.col("timestamp")).alias(S.INGEST_HOUR),
+        ingest_hour(clock).alias(S.INGEST_HOUR),
     )
 
 
@@ -175,6 +178,6 @@ def annotated_text(text: Column) -> Column:
 def alert_annotation(df: DataFrame) -> DataFrame:
     """``partition, offset, alert`` for every message that is a non-empty JSON object."""
     b = _body(df, [])
-    return b.where(J.parsed() & (J.key_count() > 0)).select(
+    return b.where(J.parsed() & ~J.is_empty_object()).select(
         "partition", "offset", annotated_text(F.col(TEXT)).alias("alert")
     )

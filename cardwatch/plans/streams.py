@@ -141,3 +141,22 @@ def hourly_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = jobs.start_batch_counts(src, jobs.alert_kind_counts, ws.path("partials"), ws.path("checkpoint"), ONCE)
     jobs.finish(q)
     return jobs.total_counts(spark.read.parquet(ws.path("partials")))
+
+
+def trained_model_alert_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the full preset on the history, save it, load it back, and stream-score the topic with it.
+
+    The detector loads the saved ``PipelineModel`` once before its stream
+    starts, as a deployment would after either trainer has run.
+    """
+    from pyspark.ml import PipelineModel
+
+    from cardwatch.operators import training as TR
+    from cardwatch.sources.tables import HISTORY
+
+    ws = Workspace(spark, "trained_model_alert_stream")
+    model_path = model_path or ws.path("model")
+    TR.train_full(read_table(spark, tables_dir, HISTORY), model_path)
+    model = PipelineModel.load(model_path)
+    alerts = jobs.pipeline_model_alerts(captured_topic(spark, tables_dir, MESSAGES), model)
+    return _run(spark, alerts, ws, "alerts")

@@ -98,6 +98,25 @@ def model_alerts(messages: DataFrame, forest: FrozenForest) -> DataFrame:
     )
 
 
+def pipeline_model_alerts(messages: DataFrame, model, features=S.FEATURES) -> DataFrame:
+    """Alerts from a trained ``PipelineModel`` (either preset) loaded once before the stream starts.
+
+    Scorable messages get the model's probability; those above 0.5 become the
+    input object with ``"is_fraud": true`` appended.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    body = J.with_body(M.with_text(messages), M.TEXT, features)
+    scorable = J.project(
+        body.where(J.all_finite(features)), ["partition", "offset", M.TEXT], {f: J.typed_value(f) for f in features}
+    )
+    prob = vector_to_array(F.col("probability")).getItem(1)
+    scored = model.transform(scorable).select("partition", "offset", M.TEXT, prob.alias(PROBABILITY))
+    return scored.where(F.col(PROBABILITY) > F.lit(0.5)).select(
+        "partition", "offset", PROBABILITY, M.annotated_text(F.col(M.TEXT)).alias("alert")
+    )
+
+
 def merged_alerts(messages: DataFrame, forest: FrozenForest, threshold: float = S.AMOUNT_THRESHOLD) -> DataFrame:
     """Both detectors' alerts as one channel: ``partition, offset, kind, alert``; no deduplication."""
     rule = rule_alerts(messages, threshold).select("partition", "offset", F.lit("rule").alias("kind"), "alert")
@@ -132,9 +151,9 @@ def alert_records(alerts: DataFrame) -> DataFrame:
 
 # Archive --------------------------------------------------------------------
 
-def lake_rows(messages: DataFrame) -> DataFrame:
+def lake_rows(messages: DataFrame, hour_from: str = "broker") -> DataFrame:
     """Conformed rows for the lake, with the position of their message."""
-    split = M.archive_split(messages)
+    split = M.archive_split(messages, hour_from)
     return split.where(F.col("reason").isNull()).select(
         F.col("partition").alias(S.SOURCE_PARTITION),
         F.col("offset").alias(S.SOURCE_OFFSET),
@@ -154,6 +173,7 @@ def start_archive(
     checkpoint_root: str,
     trigger: dict | None = None,
     max_records_per_file: int | None = None,
+    hour_from: str = "broker",
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Archive kept rows to the hourly lake and rejects to their own table; two queries, two checkpoints.
 
@@ -164,7 +184,22 @@ def start_archive(
     opts = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else {}
     lake = Sink(lake_path, f"{checkpoint_root}/lake", trigger=trigger, partition_by=(S.INGEST_HOUR,), options=opts)
     rejects = Sink(rejects_path, f"{checkpoint_root}/rejects", trigger=trigger)
-    return start(lake_rows(messages), lake), start(reject_rows(messages), rejects)
+    return start(lake_rows(messages, hour_from), lake), start(reject_rows(messages), rejects)
+
+
+def start_console_tap(df: DataFrame, trigger: dict | None = None, rows: int = 20) -> StreamingQuery:
+    """Print a stream's rows beside its real sink, for watching a job; not for production volume.
+
+    A separate query without a checkpoint of its own, so stopping it never
+    affects the job it watches.
+    """
+    return (
+        df.writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows))
+        .trigger(**(trigger or dict(RULE_TRIGGER)))
+        .start()
+    )
 
 
 # Counters -------------------------------------------------------------------
