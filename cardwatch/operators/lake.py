@@ -67,7 +67,8 @@ def compact_lake(
     cuts their lineage from the files about to be replaced; they are then written
     back with dynamic partition overwrite, which swaps each chosen partition's
     folder for the new one and leaves every other partition untouched.
-    Returns the hours rewritten.
+    Replacing the chosen partitions' files is the purpose of the call: run it
+    only on a lake this application owns. Returns the hours rewritten.
     """
     lake = spark.read.parquet(lake_path)
     chosen = lake

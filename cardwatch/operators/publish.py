@@ -26,8 +26,8 @@ def history_messages(df: DataFrame, columns: Sequence[str] = S.TRANSACTION_FIELD
 
 
 def write_messages_text(messages: DataFrame, folder: str) -> None:
-    """Write message texts as a folder of text files, one message per line."""
-    messages.write.mode("overwrite").text(folder)
+    """Write message texts as a new folder of text files, one message per line (an existing folder is an error)."""
+    messages.write.mode("errorifexists").text(folder)
 
 
 def write_messages_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "transactions") -> None:

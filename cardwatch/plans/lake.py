@@ -83,7 +83,7 @@ def lake_hourly_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the captured topic into a new lake, one partition per ingest hour, and count each partition."""
     ws = Workspace(spark, "lake_hourly_partitions")
     split = M.archive_split(read_messages(spark, tables_dir))
-    L.write_lake(M.archived_rows(split).select(*L.LAKE_COLUMNS), ws.path("lake"), mode="overwrite")
+    L.write_lake(M.archived_rows(split).select(*L.LAKE_COLUMNS), ws.path("lake"), mode="errorifexists")
     return L.hourly_partition_counts(spark.read.parquet(ws.path("lake")))
 
 

@@ -28,9 +28,9 @@ def object_store_io(spark: SparkSession, tables_dir: str, store: str | None = No
     """
     store = store or Workspace(spark, "object_store_io").path("store")
     history = read_table(spark, tables_dir, HISTORY)
-    history.write.mode("overwrite").parquet(f"{store}/history")
+    history.write.mode("errorifexists").parquet(f"{store}/history")
     lake = read_table(spark, tables_dir, LAKE).select(*L.LAKE_COLUMNS)
-    L.write_lake(lake, f"{store}/lake", mode="overwrite")
+    L.write_lake(lake, f"{store}/lake", mode="errorifexists")
     counts = [
         ("txn_history", history.count(), spark.read.parquet(f"{store}/history").count()),
         ("lake_archive", lake.count(), spark.read.parquet(f"{store}/lake").count()),

@@ -33,8 +33,8 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header: null as an empty cell, NaN as ``NaN``."""
-    df.write.mode("overwrite").options(header="true", nullValue="", emptyValue="").csv(path)
+    """Write a table as a new CSV folder with a header: null as an empty cell, NaN as ``NaN``."""
+    df.write.mode("errorifexists").options(header="true", nullValue="", emptyValue="").csv(path)
 
 
 class NoReadableSource(RuntimeError):
