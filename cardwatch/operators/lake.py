@@ -37,8 +37,13 @@ def read_lake(spark: SparkSession, path: str, first_hour: str | None = None, las
 
 
 def write_lake(df: DataFrame, path: str, mode: str = "append", max_records_per_file: int | None = None) -> None:
-    """Write rows with ``ingest_hour`` into their hourly partitions."""
-    writer = df.write.mode(mode).partitionBy(S.INGEST_HOUR)
+    """Write rows with ``ingest_hour`` into their hourly partitions.
+
+    Rows are rebalanced on the hour first, so each hour is written by few
+    tasks (few files) while adaptive execution still splits a hot hour, such
+    as a replay burst, over several tasks.
+    """
+    writer = df.hint("rebalance", S.INGEST_HOUR).write.mode(mode).partitionBy(S.INGEST_HOUR)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
