@@ -13,7 +13,7 @@ from cardwatch.sources.tables import HISTORY, read_table
 
 FEATURE_NAMES = [f"V{i}" for i in range(1, 29)] + ["Amount"]
 
-# Reference SQL (DuckDB) for the queries whose results SQL states exactly.
+# Expected results as DuckDB SQL, for the queries whose results SQL states exactly.
 AMOUNTS_ABOVE_THRESHOLD_SQL = """
 SELECT * FROM txn_history WHERE Amount > 2000 AND NOT isnan(Amount)
 """

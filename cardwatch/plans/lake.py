@@ -14,7 +14,7 @@ from cardwatch.session import Workspace
 from cardwatch.sources.tables import FOREST_NODES, HISTORY, LAKE, SCALER_STATS, read_messages, read_table, table_path
 
 
-# Reference SQL (DuckDB) for the queries whose results SQL states exactly.
+# Expected results as DuckDB SQL, for the queries whose results SQL states exactly.
 HOURS_IN_RANGE_SQL = """
 SELECT * FROM lake_archive WHERE ingest_hour BETWEEN '2026-03-05--00' AND '2026-03-05--23'
 """

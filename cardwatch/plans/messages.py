@@ -14,7 +14,7 @@ from cardwatch.operators.rules import amount_alerts
 from cardwatch.sources.tables import FOREST_NODES, MESSAGES, SCALER_STATS, read_messages, read_table
 
 
-# Reference SQL (DuckDB) for the queries whose results SQL states exactly.
+# Expected results as DuckDB SQL, for the queries whose results SQL states exactly.
 OUT_OF_ORDER_MESSAGES_SQL = """
 WITH m AS (
   SELECT partition, "offset", timestamp,

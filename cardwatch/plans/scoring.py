@@ -11,7 +11,7 @@ from cardwatch.operators.history import confusion, with_ratios
 from cardwatch.sources.tables import FOREST_NODES, HISTORY, SCALER_STATS, read_table
 
 
-# Reference SQL (DuckDB): walk every tree of the model node by node with a recursive query.
+# Expected results as DuckDB SQL: walk every tree of the model node by node with a recursive query.
 FOREST_SCORES_SQL = """
 WITH RECURSIVE
 rows AS (SELECT row_number() OVER () AS rid, * FROM txn_history WHERE isfinite(V1) AND isfinite(V2) AND isfinite(V3) AND isfinite(V4) AND isfinite(V5) AND isfinite(V6) AND isfinite(V7) AND isfinite(V8) AND isfinite(V9) AND isfinite(V10) AND isfinite(V11) AND isfinite(V12) AND isfinite(V13) AND isfinite(V14) AND isfinite(V15) AND isfinite(V16) AND isfinite(V17) AND isfinite(V18) AND isfinite(V19) AND isfinite(V20) AND isfinite(V21) AND isfinite(V22) AND isfinite(V23) AND isfinite(V24) AND isfinite(V25) AND isfinite(V26) AND isfinite(V27) AND isfinite(V28) AND isfinite(Amount)),

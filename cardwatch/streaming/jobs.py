@@ -16,7 +16,7 @@ from cardwatch.operators.forest import PREDICTION, PROBABILITY, FrozenForest
 from cardwatch.operators.rules import amount_alerts, message_rule_alerts
 from cardwatch.operators.topics import hour_of
 
-# Reference cadence: the rule job saves progress every 5 s, the archive every 60 s.
+# Default cadence: the rule detectors save progress every 5 s, the archive every 60 s.
 RULE_TRIGGER = {"processingTime": "5 seconds"}
 ARCHIVE_TRIGGER = {"processingTime": "60 seconds"}
 

@@ -1,4 +1,4 @@
-"""Plain-Python readings of message bodies, used as brute-force references in tests."""
+"""Plain-Python readings of message bodies, used as brute-force checks in tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run in DuckDB over the same tables."""
+"""Each query against the SQL that states its expected result, run in DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -56,7 +56,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, folder_name, name):
+def test_query_matches_expected_sql(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)
     query, sql = CASES[name]
     df = query(spark, folder)
