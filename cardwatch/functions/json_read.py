@@ -75,7 +75,7 @@ def is_one_json_value(text: Column) -> Column:
 
 
 def object_map(text: Column) -> Column:
-    """``map<string,string>`` of a body's top-level keys and raw value texts (repeated keys keep the last)."""
+    """``map<string,string>`` of a body's top-level keys and raw value texts (a repeated key appears repeatedly)."""
     return F.from_json(text, "map<string,string>", READ_OPTIONS)
 
 
@@ -132,13 +132,29 @@ def parsed_sql() -> str:
     return f"({OK})"
 
 
+_NUMBER_TEXT = r"^-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def is_number_sql(name: str) -> str:
+    """The key's (last) value is a JSON number.
+
+    In ordinary rows the typed value decides. Where raw texts were read, the
+    raw text of the key's last occurrence must agree: a bare non-finite number
+    reads back as its quoted name, and a finite one as a number spelling of the
+    same double. This also settles repeated keys, where the typed read may keep
+    an earlier occurrence when the last one has another type.
+    """
     v, r = f"{TYPED}.{_q(name)}", f"{RAW}.{_q(name)}"
-    return f"({OK} AND {v} IS NOT NULL AND (abs({v}) < double('inf') OR startswith({r}, '\"')))"
+    finite = f"abs({v}) < double('inf')"
+    agrees = (
+        f"({r} IN ('\"NaN\"', '\"Infinity\"', '\"-Infinity\"') AND NOT {finite})"
+        f" OR ({finite} AND {r} RLIKE '{_NUMBER_TEXT}' AND try_cast({r} AS DOUBLE) = {v})"
+    )
+    return f"({OK} AND {v} IS NOT NULL AND (({RAW} IS NULL AND {finite}) OR {agrees}))"
 
 
 def is_finite_number_sql(name: str) -> str:
-    return f"({OK} AND abs({TYPED}.{_q(name)}) < double('inf'))"
+    return f"({is_number_sql(name)} AND abs({TYPED}.{_q(name)}) < double('inf'))"
 
 
 def is_other_sql(name: str) -> str:
@@ -164,8 +180,12 @@ def parsed() -> Column:
 
 
 def key_count() -> Column:
-    """Distinct top-level keys of a parsed object (reads the key map, so only where asked for)."""
-    return F.when(parsed(), F.size(object_map(F.col(TEXT))))
+    """Distinct top-level keys of a parsed object (reads the key map, so only where asked for).
+
+    The JSON map reader keeps every occurrence of a repeated key, so keys are
+    made distinct before counting.
+    """
+    return F.when(parsed(), F.size(F.array_distinct(F.map_keys(object_map(F.col(TEXT))))))
 
 
 def is_empty_object() -> Column:
