@@ -128,10 +128,6 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def parsed_sql() -> str:
-    return f"({OK})"
-
-
 _NUMBER_TEXT = r"^-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
@@ -241,10 +237,6 @@ def boolean(name: str) -> Column:
     return F.when(parsed(), F.col(TYPED).getField(name))
 
 
-def drop_body(df: DataFrame) -> DataFrame:
-    return df.drop(OK, RAW, TYPED, TEXT)
-
-
 def project(df: DataFrame, keep: Iterable[str], columns: dict[str, Column]) -> DataFrame:
     """``keep`` columns plus named value columns, emitted through a one-row generator.
 

@@ -3,7 +3,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import lake as L
