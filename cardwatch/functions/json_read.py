@@ -46,6 +46,7 @@ OK = "_body_ok"
 RAW = "_body_raw"
 TYPED = "_body_typed"
 TEXT = "_body_text"
+ISNUM = "_body_isnum"
 
 _INF = float("inf")
 
@@ -109,15 +110,21 @@ def with_body(df: DataFrame, text: str, numbers: Iterable[str], booleans: Iterab
     each body is read once.
     """
     numbers, booleans = list(numbers), list(booleans)
-    out = df.select("*", F.inline(F.array(F.struct(F.col(text).alias(TEXT), is_object(F.col(text)).alias(OK)))))
+    views = [F.col(text).alias(TEXT), is_object(F.col(text)).alias(OK)]
     if not (numbers or booleans):
-        return out
-    out = out.select("*", F.inline(F.array(F.struct(typed_struct(F.col(text), numbers, booleans).alias(TYPED)))))
+        return df.select("*", F.inline(F.array(F.struct(*views))))
+    views.append(typed_struct(F.col(text), numbers, booleans).alias(TYPED))
+    out = df.select("*", F.inline(F.array(F.struct(*views))))
     odd = F.col(TYPED).getField(_CORRUPT).isNotNull()
     for n in numbers:
         odd = odd | ~(F.abs(F.col(TYPED).getField(n)) < F.lit(_INF))
     raw = F.when(F.col(OK) & odd, raw_struct(F.col(text), numbers + booleans))
-    return out.select("*", F.inline(F.array(F.struct(raw.alias(RAW)))))
+    out = out.select("*", F.inline(F.array(F.struct(raw.alias(RAW)))))
+    if not numbers:
+        return out
+    # Whether each field holds a number, decided once per row for all later tests.
+    flags = F.struct(*[F.coalesce(F.expr(_number_test(n)), F.lit(False)).alias(n) for n in numbers])
+    return out.select("*", F.inline(F.array(F.struct(flags.alias(ISNUM)))))
 
 
 # Field tests are written as SQL text and turned into columns with one
@@ -131,7 +138,7 @@ def _q(name: str) -> str:
 _NUMBER_TEXT = r"^-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def is_number_sql(name: str) -> str:
+def _number_test(name: str) -> str:
     """The key's (last) value is a JSON number.
 
     In ordinary rows the typed value decides. Where raw texts were read, the
@@ -149,14 +156,18 @@ def is_number_sql(name: str) -> str:
     return f"({OK} AND {v} IS NOT NULL AND (({RAW} IS NULL AND {finite}) OR {agrees}))"
 
 
+def is_number_sql(name: str) -> str:
+    return f"{ISNUM}.{_q(name)}"
+
+
 def is_finite_number_sql(name: str) -> str:
-    return f"({is_number_sql(name)} AND abs({TYPED}.{_q(name)}) < double('inf'))"
+    return f"({ISNUM}.{_q(name)} AND abs({TYPED}.{_q(name)}) < double('inf'))"
 
 
 def is_other_sql(name: str) -> str:
     # Raw texts exist only for rows where some field is mistyped or non-finite;
     # in every other row no requested field can be of another type.
-    return f"({OK} AND {RAW}.{_q(name)} IS NOT NULL AND NOT {is_number_sql(name)})"
+    return f"({OK} AND {RAW}.{_q(name)} IS NOT NULL AND NOT {ISNUM}.{_q(name)})"
 
 
 def number_sql(name: str) -> str:
