@@ -233,7 +233,10 @@ def message_volume_counts(messages: DataFrame, threshold: float = S.AMOUNT_THRES
     flagged = split.select(
         hour_of("timestamp").alias("hour"),
         F.col("reason"),
-        F.col("reason").isin("null_value", "bad_utf8", "not_json", "not_object").alias("unparseable"),
+        # Kept messages have no reason; they are parseable, not unknown.
+        F.coalesce(F.col("reason").isin("null_value", "bad_utf8", "not_json", "not_object"), F.lit(False)).alias(
+            "unparseable"
+        ),
         amount_alerts(amount, threshold).alias("rule"),
     )
     return flagged.groupBy("hour").agg(
