@@ -62,3 +62,37 @@ def test_archive_respects_the_row_cap(spark, sf01, scratch):
     assert {f"ingest_hour={h}" for h in counts} == hours
     kept = M.archived_rows(M.archive_split(read_table(spark, sf01, "txn_messages")))
     assert counts == {r.ingest_hour: r["count"] for r in kept.groupBy("ingest_hour").count().collect()}
+
+
+def test_distinct_body_estimate_within_five_percent(spark, odd):
+    from cardwatch.operators.topics import approx_distinct_bodies
+
+    msgs = read_table(spark, odd, "txn_messages")
+    values = [bytes(r.value) for r in msgs.collect() if r.value is not None]
+    r = approx_distinct_bodies(msgs).first()
+    assert r.messages == len(values)
+    assert abs(r.distinct_bodies - len(set(values))) <= 0.05 * len(set(values))
+
+
+def test_reject_reasons_and_shares_match_python(spark, odd):
+    from cardwatch.plans.messages import reject_reason_summary
+
+    msgs = read_table(spark, odd, "txn_messages")
+    raw = [r.value for r in msgs.collect()]
+    want = Counter(P.reject_reason(v) for v in raw)
+    want.pop(None, None)
+    got = {r.reason: (r.messages, r.share) for r in reject_reason_summary(spark, odd).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(want)
+    for k, (n, share) in got.items():
+        assert abs(share - n / len(raw)) < 1e-12
+
+
+def test_model_agreement_covers_rows_both_models_score(spark, odd):
+    from cardwatch.plans import scoring
+
+    pairs = scoring.frozen_model_agreement(spark, odd).collect()
+    full = scoring.frozen_forest_scores(spark, odd, "full_20x5")
+    sampled = scoring.frozen_forest_scores(spark, odd, "sampled_100")
+    assert sum(r.rows for r in pairs) == full.count() == sampled.count()
+    assert sum(r.rows for r in pairs if r.pred_full == 1) == full.where("prediction = 1").count()
+    assert sum(r.rows for r in pairs if r.pred_sampled == 1) == sampled.where("prediction = 1").count()
