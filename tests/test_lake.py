@@ -91,3 +91,15 @@ def test_resends_count_identical_bodies(spark, odd):
     c = Counter(bytes(r.value) for r in msgs.collect() if r.value is not None)
     got = {bytes(r.value): r.copies for r in message_resends(msgs).collect()}
     assert got == {v: n for v, n in c.items() if n >= 2}
+
+
+def test_hour_range_prunes_partitions(spark, sf001, scratch):
+    path = f"{scratch}/lake"
+    L.write_lake(read_table(spark, sf001, "lake_archive").select(*L.LAKE_COLUMNS), path)
+    ranged = L.read_lake(spark, path, "2026-03-05--00", "2026-03-05--23")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and "ingest_hour" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r.ingest_hour for r in ranged.select("ingest_hour").distinct().collect()} <= {
+        f"2026-03-05--{h:02d}" for h in range(24)
+    }
