@@ -77,8 +77,9 @@ def _text_view() -> Pipeline:
 
 
 def _page_view() -> Pipeline:
-    columns = FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol="features", numFeatures=128)
-    return Pipeline(stages=[columns, RandomForestClassifier(labelCol="good", numTrees=20, maxDepth=7, seed=7)])
+    columns = FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol="features", numFeatures=64)
+    forest = RandomForestClassifier(labelCol="good", numTrees=15, maxDepth=6, featureSubsetStrategy="onethird", seed=7)
+    return Pipeline(stages=[columns, forest])
 
 
 def _combination() -> Pipeline:
@@ -127,7 +128,9 @@ def train(
     chosen = _sample(known, labelled_rows).union(further)
     # The broadcast side has at most about labelled_rows + unlabelled_rows rows of 16 bytes.
     rows = docs.join(F.broadcast(chosen.withColumnRenamed("id", "__id")), F.col(id_col) == F.col("__id"))
-    views = saved(_views(rows, id_col, text_col).join(F.broadcast(chosen), "id"), "quality_sample").persist()
+    views = saved(_views(rows, id_col, text_col).join(F.broadcast(chosen), "id"), "quality_sample")
+    # A bounded sample: as many partitions as there are cores keep the many short passes over it cheap.
+    views = views.coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist()
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
     labelled, calibration = views.where(F.col("good").isNotNull() & ~held_out), views.where(F.col("good").isNotNull() & held_out)
     if any(x.select("good").distinct().count() < 2 for x in (labelled, calibration)):
@@ -136,9 +139,11 @@ def train(
     pool = views.where(F.col("good").isNull()).drop("good")
     text, page = _text_view().fit(labelled), _page_view().fit(labelled)
     for _ in range(rounds):
-        sure_of = {name: _sure(_scored(model, pool, "odds")) for name, model in (("text", text), ("page", page))}
-        text = _text_view().fit(labelled.unionByName(sure_of["page"]))
-        page = _page_view().fit(labelled.unionByName(sure_of["text"]))
+        by_text, by_page = (_sure(_scored(model, pool, "odds")).persist() for model in (text, page))
+        text = _text_view().fit(labelled.unionByName(by_page))
+        page = _page_view().fit(labelled.unionByName(by_text))
+        by_text.unpersist()
+        by_page.unpersist()
     combined = _combination().fit(_both_scored(text, page, calibration))
     views.unpersist()
     return QualityModel(text, page, combined)
