@@ -27,7 +27,7 @@ UNLABELLED_ROWS = 6_000
 
 ROUNDS = 2
 SURE = 0.97
-KEEP_FROM = 0.5
+KEEP_FROM = 0.4
 
 # Words that so many of the learned documents have are features, the most frequent first.
 WORD_DOCUMENTS = 8
@@ -67,18 +67,20 @@ def _views(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         share(r"\n").alias("lines"),
     )
     different = F.coalesce(F.try_divide(F.size("w.words"), "w.n"), F.lit(1.0))
-    return rows.select("*", "w.words", different.alias("variety"), F.log1p("w.n").alias("length")).drop("w")
+    # A word for the order of length tells a short text from one that lacks the usual words.
+    length = F.concat(F.lit("#"), F.length(F.bin("w.n")).cast("string"))
+    return rows.select("*", F.array_append("w.words", length).alias("words"), different.alias("variety"), F.log1p("w.n").alias("length")).drop("w")
 
 
 def _text_view() -> Pipeline:
     """Which words occur. The penalty leaves weight only on words that tell the classes apart."""
     words = CountVectorizer(inputCol="words", outputCol="features", minDF=WORD_DOCUMENTS, vocabSize=WORD_FEATURES, binary=True)
-    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=50, regParam=0.002, elasticNetParam=1.0)])
+    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=30, regParam=0.002, elasticNetParam=1.0)])
 
 
 def _page_view() -> Pipeline:
     columns = FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol="features", numFeatures=64)
-    forest = RandomForestClassifier(labelCol="good", numTrees=15, maxDepth=6, featureSubsetStrategy="onethird", seed=7)
+    forest = RandomForestClassifier(labelCol="good", numTrees=10, maxDepth=7, featureSubsetStrategy="all", subsamplingRate=0.7, seed=7)
     return Pipeline(stages=[columns, forest])
 
 
