@@ -23,9 +23,10 @@ from cardwatch.llm.common import saved
 
 # At most about so many labelled and so many further documents are learned from.
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 6_000
+UNLABELLED_ROWS = 4_000
+SAMPLE_TASKS = 2
 
-ROUNDS = 2
+ROUNDS = 1
 SURE = 0.97
 KEEP_FROM = 0.4
 
@@ -75,19 +76,19 @@ def _views(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _text_view() -> Pipeline:
     """Which words occur. The penalty leaves weight only on words that tell the classes apart."""
     words = CountVectorizer(inputCol="words", outputCol="features", minDF=WORD_DOCUMENTS, vocabSize=WORD_FEATURES, binary=True)
-    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=30, regParam=0.002, elasticNetParam=1.0)])
+    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=15, regParam=0.002, elasticNetParam=1.0)])
 
 
 def _page_view() -> Pipeline:
     columns = FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol="features", numFeatures=64)
-    forest = RandomForestClassifier(labelCol="good", numTrees=10, maxDepth=7, featureSubsetStrategy="all", subsamplingRate=0.7, seed=7)
+    forest = RandomForestClassifier(labelCol="good", numTrees=10, maxDepth=6, featureSubsetStrategy="all", subsamplingRate=0.7, seed=7)
     return Pipeline(stages=[columns, forest])
 
 
 def _combination() -> Pipeline:
     """Both views' log-odds and the lower of them, since one view's objection can be enough."""
     odds = VectorAssembler(inputCols=["text_odds", "page_odds", "least_odds"], outputCol="features")
-    return Pipeline(stages=[odds, LogisticRegression(labelCol="good", regParam=0.001)])
+    return Pipeline(stages=[odds, LogisticRegression(labelCol="good", regParam=0.001, maxIter=15)])
 
 
 def _scored(model: Model, rows: DataFrame, name: str) -> DataFrame:
@@ -131,8 +132,8 @@ def train(
     # The broadcast side has at most about labelled_rows + unlabelled_rows rows of 16 bytes.
     rows = docs.join(F.broadcast(chosen.withColumnRenamed("id", "__id")), F.col(id_col) == F.col("__id"))
     views = saved(_views(rows, id_col, text_col).join(F.broadcast(chosen), "id"), "quality_sample")
-    # A bounded sample: as many partitions as there are cores keep the many short passes over it cheap.
-    views = views.coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist()
+    # Training makes many short passes over this small, bounded sample; fewer tasks make each of them faster.
+    views = views.coalesce(SAMPLE_TASKS).persist()
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
     labelled, calibration = views.where(F.col("good").isNotNull() & ~held_out), views.where(F.col("good").isNotNull() & held_out)
     if any(x.select("good").distinct().count() < 2 for x in (labelled, calibration)):
