@@ -1,15 +1,10 @@
 """Scoring with a frozen random forest stored as tables of nodes and scaler statistics.
 
 The forest is a model, not data: its size is fixed by training, not by the
-rows it scores. It is loaded once, after a size check, and applied as a narrow
-operator, so scoring never shuffles:
-
-* a small forest is compiled into one ``CASE`` expression per tree and runs
-  inside whole-stage generated code;
-* a forest too large for one generated method (Java caps method size, and
-  Spark then falls back to slow interpreted evaluation) is walked with
-  vectorized array lookups over Arrow batches in ``mapInPandas``, all trees
-  and rows of a batch at once.
+rows it scores. It is loaded once as flat arrays and travels to the tasks with
+the plan. Scoring is a narrow operator without a shuffle: only the features of
+a row go to a vectorized function, which returns the score; all other columns
+stay in the JVM, whatever their values.
 
 Tables:
 
@@ -23,102 +18,89 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-# Largest model accepted; the model travels to every task.
-MAX_NODES = 500_000
-# Largest forest compiled into expressions; bigger ones are walked in batches.
-MAX_COMPILED_NODES = 1_000
 
 PROBABILITY = "fraud_probability"
 PREDICTION = "prediction"
 
+# Trees walked side by side; their scores add up tree by tree, so memory doesn't grow with the forest.
+TREES_AT_ONCE = 32
 
-@dataclass(frozen=True)
-class Node:
-    feature: int
-    threshold: float | None
-    left: int
-    right: int
-    score: float
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FrozenForest:
+    """Node arrays in tree and node order; ``left`` and ``right`` are indexes into them, ``roots`` the trees' first nodes."""
+
     model_id: str
     features: tuple[str, ...]
-    means: tuple[float, ...]
-    stds: tuple[float, ...]
-    with_mean: tuple[bool, ...]
-    trees: tuple[dict, ...]
+    means: np.ndarray
+    stds: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    leaf_score: np.ndarray
+    roots: np.ndarray
 
     @classmethod
-    def load(cls, nodes: DataFrame, scaler: DataFrame, model_id: str) -> "FrozenForest":
-        stats = scaler.where(F.col("model_id") == model_id).orderBy("position").collect()
-        if not stats:
+    def load(cls, nodes: DataFrame, scaler: DataFrame, model_id: str) -> FrozenForest:
+        stats = scaler.where(F.col("model_id") == model_id).orderBy("position").toPandas()
+        if stats.empty:
             raise ValueError(f"no scaler statistics for model {model_id!r}")
-        picked = nodes.where(F.col("model_id") == model_id)
-        n = picked.count()
-        if n == 0:
-            raise ValueError(f"no trees for model {model_id!r}")
-        if n > MAX_NODES:
-            raise ValueError(f"model {model_id!r} has {n} nodes, above the limit of {MAX_NODES}")
-        leaf_score = F.when(
-            F.col("feature_index") < 0,
-            F.element_at("impurity_stats", 2) / F.aggregate("impurity_stats", F.lit(0.0), lambda a, b: a + b),
-        )
-        rows = picked.select(
-            "tree_id", "node_id", "feature_index", "threshold", "left_child", "right_child", leaf_score.alias("score")
-        ).collect()
-        trees: dict[int, dict[int, Node]] = {}
-        for r in rows:
-            trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
-                r["feature_index"], r["threshold"], r["left_child"], r["right_child"], r["score"]
-            )
-        positions = [r["position"] for r in stats]
-        if positions != list(range(len(stats))):
+        if stats["position"].tolist() != list(range(len(stats))):
             raise ValueError(f"scaler positions of {model_id!r} are not 0..{len(stats) - 1}")
+        score = F.element_at("impurity_stats", 2) / F.aggregate("impurity_stats", F.lit(0.0), lambda a, b: a + b)
+        columns = ["tree_id", "node_id", "feature_index", "threshold", "left_child", "right_child"]
+        rows = nodes.where(F.col("model_id") == model_id).select(*columns, score.alias("score")).toPandas()
+        if rows.empty:
+            raise ValueError(f"no trees for model {model_id!r}")
+        rows = rows.sort_values(["tree_id", "node_id"], ignore_index=True)
+        tree = rows["tree_id"].to_numpy(np.int64) << 32
+        place = tree + rows["node_id"].to_numpy(np.int64)
+        leaf = rows["feature_index"].to_numpy() < 0
+
+        def child(column: str) -> np.ndarray:
+            return np.where(leaf, np.arange(len(rows)), np.searchsorted(place, tree + rows[column].to_numpy(np.int64)))
+
         return cls(
             model_id,
-            tuple(r["feature"] for r in stats),
-            tuple(float(r["mean"]) for r in stats),
-            tuple(float(r["std"]) for r in stats),
-            tuple(bool(r["with_mean"]) for r in stats),
-            tuple(trees[t] for t in sorted(trees)),
+            tuple(stats["feature"]),
+            np.where(stats["with_mean"], stats["mean"], 0.0).astype(float),
+            stats["std"].to_numpy(float),
+            np.where(leaf, 0, rows["feature_index"]).astype(np.int64),
+            # A split without a threshold compares as unknown, so rows go right, as in SQL.
+            rows["threshold"].astype(float).fillna(-np.inf).to_numpy(),
+            child("left_child"),
+            child("right_child"),
+            rows["score"].astype(float).fillna(0.0).to_numpy(),
+            np.flatnonzero(rows["node_id"].to_numpy() == 0),
         )
 
-    def scaled(self, j: int) -> Column:
-        x = F.col(self.features[j])
-        centred = x - F.lit(self.means[j]) if self.with_mean[j] else x
-        return centred / F.lit(self.stds[j])
-
-    def _tree(self, tree: dict, node_id: int, scaled: list[Column], depth: int = 0) -> Column:
-        node = tree[node_id]
-        if node.feature < 0:
-            return F.lit(float(node.score))
-        if depth > 200:
-            raise ValueError("tree deeper than 200 levels")
-        # A split without a threshold compares as unknown, so rows go right, as in SQL.
-        threshold = F.lit(None).cast("double") if node.threshold is None else F.lit(float(node.threshold))
-        return F.when(
-            scaled[node.feature] <= threshold,
-            self._tree(tree, node.left, scaled, depth + 1),
-        ).otherwise(self._tree(tree, node.right, scaled, depth + 1))
-
-    def probability(self) -> Column:
-        """Mean leaf fraud share over the trees, for rows with the feature columns."""
-        scaled = [F.col(f"_scaled{j}") for j in range(len(self.features))]
-        total = None
-        for tree in self.trees:
-            t = self._tree(tree, 0, scaled)
-            total = t if total is None else total + t
-        return total / F.lit(float(len(self.trees)))
-
-    def node_count(self) -> int:
-        return sum(len(t) for t in self.trees)
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """Mean leaf fraud share over the trees; NaN where a feature isn't a finite number."""
+        finite = np.isfinite(rows).all(axis=1)
+        x = (np.where(finite[:, None], rows, 0.0) - self.means) / self.stds
+        row, total = np.arange(len(x))[:, None], np.zeros(len(x))
+        for first in range(0, len(self.roots), TREES_AT_ONCE):
+            at = np.repeat(self.roots[None, first : first + TREES_AT_ONCE], len(x), axis=0)
+            while True:
+                below = np.where(x[row, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+                if (below == at).all():
+                    break
+                at = below
+            for tree in range(at.shape[1]):
+                total += self.leaf_score[at[:, tree]]
+        return np.where(finite, total / len(self.roots), np.nan)
+
+    def _probability(self) -> Column:
+        @F.pandas_udf("double")
+        def probability(*features: pd.Series) -> pd.Series:
+            return pd.Series(self.probabilities(np.column_stack([f.to_numpy(float, na_value=np.nan) for f in features])))
+
+        return probability(*(F.col(f).cast("double") for f in self.features))
 
     def _finite(self) -> Column:
         cond = F.lit(True)
@@ -134,90 +116,13 @@ class FrozenForest:
         """
         keep = list(df.columns) if keep is None else list(dict.fromkeys(keep))
         scorable = df if keep_unscorable else df.where(self._finite())
-        if self.node_count() <= MAX_COMPILED_NODES:
-            staged = scorable.select(
-                *keep,
-                self._finite().alias("_finite"),
-                *[self.scaled(j).alias(f"_scaled{j}") for j in range(len(self.features))],
-            )
-            prob = F.when(F.col("_finite"), self.probability())
-            # Emitted through a one-row generator: filters on the score then stay
-            # above it instead of being inlined into, and expanded through, the trees.
-            scored = staged.select(*keep, prob.alias("_probability")).select(
-                *keep, F.inline(F.array(F.struct(F.col("_probability").alias(PROBABILITY))))
-            )
-        else:
-            scored = self._score_batches(scorable, keep)
+        # Emitted through a one-row generator: a filter on the score then stays above it and doesn't compute it again.
+        scored = scorable.select(*keep, self._probability().alias("_probability")).select(
+            *keep, F.inline(F.array(F.struct(F.col("_probability").alias(PROBABILITY))))
+        )
         prediction = F.when(F.col(PROBABILITY).isNotNull(), (F.col(PROBABILITY) > F.lit(0.5)).cast("int"))
         return scored.withColumn(PREDICTION, prediction)
 
-    def arrays(self):
-        """The forest as flat arrays: per node feature, threshold, children and score; per tree its root."""
-        import numpy as np
-
-        feat, thr, left, right, score, roots = [], [], [], [], [], []
-        for tree in self.trees:
-            base = len(feat)
-            roots.append(base)
-            order = sorted(tree)
-            at = {nid: base + i for i, nid in enumerate(order)}
-            for nid in order:
-                n = tree[nid]
-                feat.append(n.feature)
-                # No threshold: every (finite) value goes right.
-                thr.append(n.threshold if n.threshold is not None else float("-inf"))
-                left.append(at.get(n.left, at[nid]))
-                right.append(at.get(n.right, at[nid]))
-                score.append(n.score if n.score is not None else 0.0)
-        ints = [np.asarray(v, dtype=np.int64) for v in (feat, left, right, roots)]
-        floats = [np.asarray(v, dtype=np.float64) for v in (thr, score)]
-        return ints[0], floats[0], ints[1], ints[2], floats[1], ints[3]
-
-    def _score_batches(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        import numpy as np
-
-        feat, thr, left, right, score, roots = self.arrays()
-        means = np.asarray([m if w else 0.0 for m, w in zip(self.means, self.with_mean)], dtype=np.float64)
-        stds = np.asarray(self.stds, dtype=np.float64)
-        features = list(self.features)
-        n_trees = len(roots)
-        max_steps = max(_depth(t) for t in self.trees) + 1
-
-        def walk(batches):
-            for pdf in batches:
-                raw = pdf[features].to_numpy(dtype=np.float64)
-                finite = np.isfinite(raw).all(axis=1)
-                x = (np.where(np.isfinite(raw), raw, 0.0) - means) / stds
-                at = np.repeat(roots[None, :], len(x), axis=0)
-                rows = np.arange(len(x))[:, None]
-                for _ in range(max_steps):
-                    f = feat[at]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    value = x[rows, np.where(inner, f, 0)]
-                    step = np.where(value <= thr[at], left[at], right[at])
-                    at = np.where(inner, step, at)
-                out = pdf[keep].copy()
-                # NaN becomes null on the way back to Spark: unscorable rows get no score.
-                out[PROBABILITY] = np.where(finite, score[at].sum(axis=1) / n_trees, np.nan)
-                yield out
-
-        fields = [df.schema[c] for c in keep]
-        out_schema = T.StructType(fields + [T.StructField(PROBABILITY, T.DoubleType())])
-        return df.select(*dict.fromkeys(keep + features)).mapInPandas(walk, out_schema)
-
-
-def _depth(tree: dict) -> int:
-    best, stack = 0, [(0, 0)]
-    while stack:
-        nid, d = stack.pop()
-        node = tree[nid]
-        best = max(best, d)
-        if node.feature >= 0:
-            stack += [(node.left, d + 1), (node.right, d + 1)]
-    return best
-
 
 def load_forest(nodes: DataFrame, scaler: DataFrame, model_id: str) -> FrozenForest:
-    return FrozenForest.load(nodes, scaler, model_id)
\ No newline at end of file
+    return FrozenForest.load(nodes, scaler, model_id)

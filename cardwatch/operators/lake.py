@@ -1,13 +1,14 @@
-"""The transaction lake: hourly partitioned Parquet of conformed transactions.
+"""Operators over archived transactions: hour ranges, backfill, dedup, snapshots, JSON.
 
-Layout: ``<lake>/ingest_hour=yyyy-MM-dd--HH/part-*.parquet`` with the 31
-transaction fields. Readers filter on ``ingest_hour`` so that Spark prunes
-partitions (or, for a flat export, skips row groups by their statistics).
+``lake_store`` holds the layout of a lake with several writers. An export of a
+lake is a flat table with the same columns; both are read by filtering on
+``ingest_hour``, which prunes folders or row groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cardwatch import schema as S
 from cardwatch.functions.json_write import integer_text, number_text, object_text, string_text
 from cardwatch.operators.history import finite_rows
+from cardwatch.operators.lake_store import write_unit
 from cardwatch.operators.rules import rule_filter
 
 LAKE_COLUMNS = S.TRANSACTION_FIELDS + [S.INGEST_HOUR]
@@ -31,24 +33,11 @@ def hour_range(df: DataFrame, first_hour: str | None = None, last_hour: str | No
 
 
 def read_lake(spark: SparkSession, path: str, first_hour: str | None = None, last_hour: str | None = None) -> DataFrame:
-    """Lake rows (all 32 columns) archived within the hour range, reading only those partitions."""
+    """Rows of a flat lake export (all 32 columns) archived within the hour range."""
     df = spark.read.parquet(path)
     return hour_range(df, first_hour, last_hour).select(*LAKE_COLUMNS)
 
 
-def write_lake(df: DataFrame, path: str, mode: str = "append", max_records_per_file: int | None = None) -> None:
-    """Write rows with ``ingest_hour`` into their hourly partitions.
-
-    Rows are rebalanced on the hour first, so each hour is written by few
-    tasks (few files) while adaptive execution still splits a hot hour, such
-    as a replay burst, over several tasks.
-    """
-    writer = df.hint("rebalance", S.INGEST_HOUR).write.mode(mode).partitionBy(S.INGEST_HOUR)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(path)
-
-
 def as_lake_rows(history: DataFrame, ingest_hour: str) -> DataFrame:
     """History rows in the lake schema under one ingest hour; values unchanged, label as int."""
     return history.select(
@@ -59,39 +48,8 @@ def as_lake_rows(history: DataFrame, ingest_hour: str) -> DataFrame:
 
 
 def backfill_history(history: DataFrame, lake_path: str, ingest_hour: str = "2026-03-01--00") -> None:
-    """Append the history to the lake partition of ``ingest_hour``; other rows stay untouched."""
-    write_lake(as_lake_rows(history, ingest_hour), lake_path, mode="append")
-
-
-def compact_lake(
-    spark: SparkSession, lake_path: str, hours: Iterable[str] | None = None, files_per_hour: int = 1
-) -> list[str]:
-    """Rewrite the files of the chosen hours (default all) into ``files_per_hour`` files each.
-
-    The chosen rows are first checkpointed to the shared checkpoint folder, which
-    cuts their lineage from the files about to be replaced; they are then written
-    back with dynamic partition overwrite, which swaps each chosen partition's
-    folder for the new one and leaves every other partition untouched.
-    Replacing the chosen partitions' files is the purpose of the call: run it
-    only on a lake this application owns. Returns the hours rewritten.
-    """
-    lake = spark.read.parquet(lake_path)
-    chosen = lake
-    if hours is not None:
-        wanted = sorted(set(hours))
-        chosen = lake.where(F.col(S.INGEST_HOUR).isin(wanted))
-    rewritten = [r[0] for r in chosen.select(S.INGEST_HOUR).distinct().collect()]
-    if not rewritten:
-        return []
-    frozen = chosen.select(*LAKE_COLUMNS).checkpoint(eager=True)
-    out = frozen.repartition(len(rewritten) * files_per_hour, S.INGEST_HOUR)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(S.INGEST_HOUR)
-        .parquet(lake_path)
-    )
-    return sorted(rewritten)
+    """Append the history to a shared lake under ``ingest_hour``; other rows stay untouched."""
+    write_unit(as_lake_rows(history, ingest_hour), lake_path, f"backfill-{uuid.uuid4().hex}")
 
 
 def lake_dedup(df: DataFrame) -> DataFrame:

@@ -99,7 +99,10 @@ def reject_reason() -> Column:
 
 def ingest_hour(ts: Column) -> Column:
     """The UTC hour of an instant as ``yyyy-MM-dd--HH``, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), S.INGEST_HOUR_FORMAT)
+    seconds = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    hour = F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("string")
+    return F.concat(day, F.lit("--"), F.lpad(hour, 2, "0"))
 
 
 def archive_split(df: DataFrame, hour_from: str = "broker") -> DataFrame:

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest set of repeated-body fingerprints shipped whole to every task.
-MAX_BROADCAST_FINGERPRINTS = 5_000_000
-
 
 def message_resends(df: DataFrame) -> DataFrame:
     """Bodies held by two or more messages, byte for byte, with copy count and first and last time.
@@ -17,8 +14,8 @@ def message_resends(df: DataFrame) -> DataFrame:
     few are resent. Instead, messages are first counted by a 96-bit
     fingerprint (two hashes and the length), which shuffles a few bytes per
     message; only messages whose fingerprint occurs twice or more are kept
-    (a semi-join, broadcast when that set is small enough) and grouped exactly
-    by their bytes. Every copy of a repeated body shares its fingerprint, so
+    (a semi-join, planned by adaptive execution) and grouped exactly by their
+    bytes. Every copy of a repeated body shares its fingerprint, so
     nothing is missed, and the exact grouping drops any fingerprint collision.
     """
     bodies = df.where(F.col("value").isNotNull()).select("value", "timestamp")
@@ -31,9 +28,7 @@ def message_resends(df: DataFrame) -> DataFrame:
     repeated = (
         keyed.groupBy("_h1", "_h2", "_len").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h1", "_h2", "_len")
     )
-    n_repeated = repeated.count()
-    side = F.broadcast(repeated) if n_repeated <= MAX_BROADCAST_FINGERPRINTS else repeated
-    candidates = keyed.join(side, ["_h1", "_h2", "_len"], "left_semi")
+    candidates = keyed.join(repeated, ["_h1", "_h2", "_len"], "left_semi")
     return (
         candidates.groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))

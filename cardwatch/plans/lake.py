@@ -10,6 +10,7 @@ from cardwatch.operators import history as H
 from cardwatch.operators import lake as L
 from cardwatch.operators import messages as M
 from cardwatch.operators.forest import PREDICTION, PROBABILITY, load_forest
+from cardwatch.operators.lake_store import read_units, write_unit
 from cardwatch.session import Workspace
 from cardwatch.sources.tables import FOREST_NODES, HISTORY, LAKE, SCALER_STATS, read_messages, read_table, table_path
 
@@ -83,8 +84,8 @@ def lake_hourly_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the captured topic into a new lake, one partition per ingest hour, and count each partition."""
     ws = Workspace(spark, "lake_hourly_partitions")
     split = M.archive_split(read_messages(spark, tables_dir))
-    L.write_lake(M.archived_rows(split).select(*L.LAKE_COLUMNS), ws.path("lake"), mode="errorifexists")
-    return L.hourly_partition_counts(spark.read.parquet(ws.path("lake")))
+    write_unit(M.archived_rows(split), ws.path("lake"), "messages")
+    return L.hourly_partition_counts(read_units(spark, ws.path("lake")))
 
 
 def history_to_lake_backfill(spark: SparkSession, tables_dir: str, ingest_hour: str = "2026-03-01--00",
@@ -92,7 +93,7 @@ def history_to_lake_backfill(spark: SparkSession, tables_dir: str, ingest_hour:
     """Append the history to a lake under one ingest hour; returns that partition as written."""
     lake_path = lake_path or Workspace(spark, "history_to_lake_backfill").path("lake")
     L.backfill_history(read_table(spark, tables_dir, HISTORY), lake_path, ingest_hour)
-    return L.read_lake(spark, lake_path, ingest_hour, ingest_hour)
+    return L.hour_range(read_units(spark, lake_path), ingest_hour, ingest_hour).select(*L.LAKE_COLUMNS)
 
 
 def hourly_score_drift(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100") -> DataFrame:

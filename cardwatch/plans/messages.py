@@ -11,7 +11,9 @@ from cardwatch.operators import messages as M
 from cardwatch.operators import topics
 from cardwatch.operators.forest import PROBABILITY, load_forest
 from cardwatch.operators.rules import amount_alerts
+from cardwatch.session import Workspace
 from cardwatch.sources.tables import FOREST_NODES, MESSAGES, SCALER_STATS, read_messages, read_table
+from cardwatch.streaming.jobs import read_rejects
 
 
 # Expected results as DuckDB SQL, for the queries whose results SQL states exactly.
@@ -52,7 +54,10 @@ def label_default_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.message_rejects(_messages(spark, tables_dir))
+    """Write the messages the archive can't store to a table of their own, and return what was written."""
+    path = Workspace(spark, "message_rejects").path("rejects")
+    M.message_rejects(_messages(spark, tables_dir)).write.parquet(path)
+    return read_rejects(spark, path)
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

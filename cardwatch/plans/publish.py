@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch import schema as S
 from cardwatch.operators import lake as L
 from cardwatch.operators.publish import history_messages, write_messages_text
 from cardwatch.session import Workspace
@@ -30,7 +31,7 @@ def object_store_io(spark: SparkSession, tables_dir: str, store: str | None = No
     history = read_table(spark, tables_dir, HISTORY)
     history.write.mode("errorifexists").parquet(f"{store}/history")
     lake = read_table(spark, tables_dir, LAKE).select(*L.LAKE_COLUMNS)
-    L.write_lake(lake, f"{store}/lake", mode="errorifexists")
+    lake.hint("rebalance", S.INGEST_HOUR).write.partitionBy(S.INGEST_HOUR).parquet(f"{store}/lake")
     counts = [
         ("txn_history", history.count(), spark.read.parquet(f"{store}/history").count()),
         ("lake_archive", lake.count(), spark.read.parquet(f"{store}/lake").count()),

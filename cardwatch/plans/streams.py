@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch import schema as S
 from cardwatch.operators.forest import FrozenForest, load_forest
 from cardwatch.operators.lake import LAKE_COLUMNS
+from cardwatch.operators.lake_store import read_units
 from cardwatch.session import Workspace
 from cardwatch.sources.tables import ALERTS, FOREST_NODES, MESSAGES, SCALER_STATS, read_table
 from cardwatch.streaming import jobs
@@ -73,18 +74,16 @@ def alert_reader_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _archive(spark: SparkSession, tables_dir: str, ws: Workspace, max_records_per_file: int | None = None):
     src = captured_topic(spark, tables_dir, MESSAGES)
-    lake_q, rejects_q = jobs.start_archive(
+    jobs.finish(jobs.start_archive(
         src, ws.path("lake"), ws.path("rejects"), ws.path("checkpoints", "archive"), ONCE, max_records_per_file
-    )
-    jobs.finish(lake_q, rejects_q)
+    ))
 
 
 def lake_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the stream to an hourly lake (rejects to their own table); returns the lake rows."""
     ws = Workspace(spark, "lake_archive_stream")
     _archive(spark, tables_dir, ws)
-    lake = spark.read.parquet(ws.path("lake"))
-    return lake.select(
+    return read_units(spark, ws.path("lake")).select(
         F.col(S.SOURCE_PARTITION).alias("partition"), F.col(S.SOURCE_OFFSET).alias("offset"), *LAKE_COLUMNS
     )
 
@@ -93,8 +92,7 @@ def lake_file_sizing(spark: SparkSession, tables_dir: str, max_records_per_file:
     """Archive with a row cap per file (and one set of files per trigger); returns rows per written file."""
     ws = Workspace(spark, "lake_file_sizing")
     _archive(spark, tables_dir, ws, max_records_per_file)
-    lake = spark.read.parquet(ws.path("lake"))
-    return lake.groupBy(S.INGEST_HOUR, F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    return read_units(spark, ws.path("lake")).groupBy(S.INGEST_HOUR, F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def detection_fanout(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100",
@@ -110,18 +108,19 @@ def detection_fanout(spark: SparkSession, tables_dir: str, model_id: str = "samp
         jobs.model_alerts(captured_topic(spark, tables_dir, MESSAGES), forest),
         jobs.Sink(ws.path("model"), ws.path("checkpoints", "model"), trigger=ONCE),
     )
-    lake_q, rejects_q = jobs.start_archive(
+    archive = jobs.start_archive(
         captured_topic(spark, tables_dir, MESSAGES), ws.path("lake"), ws.path("rejects"),
         ws.path("checkpoints", "archive"), ONCE,
     )
-    jobs.finish(rule, model, lake_q, rejects_q)
-    def pick(path: str, job: str, p: str = "partition", o: str = "offset") -> DataFrame:
-        return spark.read.parquet(path).select(F.lit(job).alias("job"), F.col(p).alias("partition"), F.col(o).alias("offset"))
+    jobs.finish(rule, model, archive)
+
+    def pick(rows: DataFrame, job: str, p: str = "partition", o: str = "offset") -> DataFrame:
+        return rows.select(F.lit(job).alias("job"), F.col(p).alias("partition"), F.col(o).alias("offset"))
 
     return (
-        pick(ws.path("rule"), "rule")
-        .unionByName(pick(ws.path("model"), "model"))
-        .unionByName(pick(ws.path("lake"), "archive", S.SOURCE_PARTITION, S.SOURCE_OFFSET))
+        pick(spark.read.parquet(ws.path("rule")), "rule")
+        .unionByName(pick(spark.read.parquet(ws.path("model")), "model"))
+        .unionByName(pick(read_units(spark, ws.path("lake")), "archive", S.SOURCE_PARTITION, S.SOURCE_OFFSET))
     )
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,18 +46,19 @@ def read_csv_with_fallback(
 ) -> DataFrame:
     """Read the first location that can be read, adding a ``source`` column naming it.
 
-    Any failure to resolve a location (missing path, missing connector, bad
-    header) moves on to the next one; if none can be read the job fails.
+    Any failure (missing path, missing connector, bad address, a row that can't
+    be parsed) moves on to the next one, so every location is read through
+    before it is chosen; if none can be read the job fails.
     """
     names = list(source_names or ["primary", "fallback", *[f"location_{i}" for i in range(2, len(locations))]])
     errors = []
     for name, path in zip(names, locations):
         try:
             df = read_csv(spark, path, schema)
-            df.schema  # resolves the files now, so a bad location fails here
+            df.write.format("noop").mode("overwrite").save()  # a row that can't be parsed fails here, not in a later job
             log.info("reading the history from %s (%s)", name, path)
             return df.withColumn("source", F.lit(name))
-        except (AnalysisException, Py4JJavaError, OSError) as err:
+        except (PySparkException, Py4JError, OSError) as err:
             log.warning("cannot read %s (%s): %s", name, path, str(err).splitlines()[0] if str(err) else err)
             errors.append(f"{name}: {err}")
     raise NoReadableSource("no location could be read: " + "; ".join(errors))

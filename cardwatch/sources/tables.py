@@ -52,19 +52,7 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Parsing message bodies is CPU-bound; a small capture stored as one row
-    group would otherwise be parsed by a single task. Large inputs already
-    scan in many tasks and are returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_messages(spark: SparkSession, folder: str, name: str = MESSAGES) -> DataFrame:
-    """A captured topic, spread for parsing."""
-    return spread(read_table(spark, folder, name))
+def read_messages(spark: SparkSession, folder: str, name: str = MESSAGES, tasks: int | None = None) -> DataFrame:
+    """A captured topic. ``tasks`` deals its rows to so many tasks first, for a small capture in a single row group."""
+    messages = read_table(spark, folder, name)
+    return messages if tasks is None else messages.repartition(tasks)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +14,7 @@ from cardwatch import schema as S
 from cardwatch.functions import json_read as J
 from cardwatch.operators import messages as M
 from cardwatch.operators.forest import PREDICTION, PROBABILITY, FrozenForest
+from cardwatch.operators.lake_store import batch_unit, write_unit
 from cardwatch.operators.rules import amount_alerts, message_rule_alerts
 from cardwatch.operators.topics import hour_of
 
@@ -151,40 +153,45 @@ def alert_records(alerts: DataFrame) -> DataFrame:
 
 # Archive --------------------------------------------------------------------
 
-def lake_rows(messages: DataFrame, hour_from: str = "broker") -> DataFrame:
-    """Conformed rows for the lake, with the position of their message."""
-    split = M.archive_split(messages, hour_from)
-    return split.where(F.col("reason").isNull()).select(
-        F.col("partition").alias(S.SOURCE_PARTITION),
-        F.col("offset").alias(S.SOURCE_OFFSET),
-        *S.TRANSACTION_FIELDS,
-        S.INGEST_HOUR,
-    )
-
-
-def reject_rows(messages: DataFrame) -> DataFrame:
-    return M.rejected_rows(M.archive_split(messages))
-
-
 def start_archive(
     messages: DataFrame,
     lake_path: str,
     rejects_path: str,
-    checkpoint_root: str,
+    checkpoint: str,
     trigger: dict | None = None,
     max_records_per_file: int | None = None,
     hour_from: str = "broker",
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Archive kept rows to the hourly lake and rejects to their own table; two queries, two checkpoints.
+) -> StreamingQuery:
+    """Archive kept rows to a shared lake and rejects to their own table, parsing each message once.
 
-    A file sink's commit log belongs to one query, so kept rows and rejects are
-    separate queries over the same source; together they cover every message once.
+    A micro-batch writes one unit of the lake and one folder of rejects, both
+    named for the stream and the batch, so a batch repeated after a failure
+    replaces exactly what it wrote before. The trigger's interval is the
+    longest time for which a file stays open.
     """
-    trigger = trigger or dict(ARCHIVE_TRIGGER)
-    opts = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else {}
-    lake = Sink(lake_path, f"{checkpoint_root}/lake", trigger=trigger, partition_by=(S.INGEST_HOUR,), options=opts)
-    rejects = Sink(rejects_path, f"{checkpoint_root}/rejects", trigger=trigger)
-    return start(lake_rows(messages, hour_from), lake), start(reject_rows(messages), rejects)
+    writer = "archive-" + hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        split = M.archive_split(batch, hour_from).persist()
+        unit = batch_unit(writer, batch_id)
+        kept = split.where(F.col("reason").isNull()).withColumnsRenamed({"partition": S.SOURCE_PARTITION, "offset": S.SOURCE_OFFSET})
+        write_unit(kept, lake_path, unit, replace=True, max_records_per_file=max_records_per_file)
+        M.rejected_rows(split).write.mode("overwrite").parquet(f"{rejects_path}/unit={unit}")
+        split.unpersist()
+
+    return (
+        messages.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or dict(ARCHIVE_TRIGGER)))
+        .start()
+    )
+
+
+REJECTS_SCHEMA = "partition int, offset bigint, value string, reason string"
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 
 def start_console_tap(df: DataFrame, trigger: dict | None = None, rows: int = 20) -> StreamingQuery:

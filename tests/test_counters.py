@@ -1,8 +1,8 @@
 import datetime as dt
-import os
 from collections import Counter
 
 from cardwatch.operators import lake as L
+from cardwatch.operators.lake_store import read_units
 from cardwatch.operators import messages as M
 from cardwatch.operators.topics import hour_of
 from cardwatch.sources.tables import read_table
@@ -49,17 +49,15 @@ def test_hour_truncation_ignores_the_session_zone(spark, odd):
 
 
 def test_archive_respects_the_row_cap(spark, sf01, scratch):
-    q1, q2 = jobs.start_archive(
+    archive = jobs.start_archive(
         captured_topic(spark, sf01, "txn_messages"), f"{scratch}/lake", f"{scratch}/rejects", f"{scratch}/ckpt",
         {"availableNow": True}, max_records_per_file=3,
     )
-    jobs.finish(q1, q2)
-    lake = spark.read.parquet(f"{scratch}/lake")
+    jobs.finish(archive)
+    lake = read_units(spark, f"{scratch}/lake")
     per_file = Counter(r[0] for r in lake.selectExpr("input_file_name()").collect())
     assert max(per_file.values()) <= 3
-    hours = {d for d in os.listdir(f"{scratch}/lake") if d.startswith("ingest_hour=")}
     counts = {r.ingest_hour: r.rows for r in L.hourly_partition_counts(lake).collect()}
-    assert {f"ingest_hour={h}" for h in counts} == hours
     kept = M.archived_rows(M.archive_split(read_table(spark, sf01, "txn_messages")))
     assert counts == {r.ingest_hour: r["count"] for r in kept.groupBy("ingest_hour").count().collect()}
 

@@ -1,13 +1,18 @@
 import math
-import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import lake as L
+from cardwatch.operators import lake_store
+from cardwatch.operators import messages as M
 from cardwatch.operators.topics import late_messages, message_resends
 from cardwatch.sources.tables import read_table, table_path
+from cardwatch.streaming import jobs
+
+COLUMNS = ["source_partition", "source_offset", *L.LAKE_COLUMNS]
 
 
 def key(row):
@@ -50,28 +55,50 @@ def test_json_encoding_round_trips(lake):
         assert key(parsed[c] for c in L.LAKE_COLUMNS) == key(row)
 
 
-def test_backfill_and_compaction_keep_every_row(spark, sf001, scratch):
-    path = f"{scratch}/lake"
-    hist = read_table(spark, sf001, "txn_history")
-    L.write_lake(read_table(spark, sf001, "lake_archive").select(*L.LAKE_COLUMNS).repartition(4), path,
-                 max_records_per_file=3)
-    L.backfill_history(hist, path, "2026-03-01--00")
-    before = Counter(map(key, spark.read.parquet(path).select(*L.LAKE_COLUMNS).collect()))
-    def files(hour=None):
-        out = set()
-        for d in os.listdir(path):
-            if d.startswith("ingest_hour=") and (hour is None or d == f"ingest_hour={hour}"):
-                out |= {f"{d}/{f}" for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet")}
-        return out
-
-    chosen = {"2026-03-05--14", "2026-03-01--00"}
-    others_before = {f for f in files() if f.split("/")[0][len("ingest_hour="):] not in chosen}
-    L.compact_lake(spark, path, sorted(chosen))
-    after_df = spark.read.parquet(path).select(*L.LAKE_COLUMNS)
-    assert Counter(map(key, after_df.collect())) == before
-    assert len(files("2026-03-05--14")) == 1
-    others_after = {f for f in files() if f.split("/")[0][len("ingest_hour="):] not in chosen}
-    assert others_after == others_before
+def test_all_writers_share_one_lake(spark, sf001, scratch):
+    """Archive, backfill, archive more after a restart, compact and read: every row and column is there once."""
+    messages = read_table(spark, sf001, "txn_messages")
+    topic, path = f"{scratch}/topic", f"{scratch}/lake"
+
+    def archive(part):
+        messages.where(F.pmod(F.col("offset"), F.lit(2)) == part).coalesce(1).write.parquet(f"{topic}/part={part}")
+        stream = spark.readStream.schema(messages.schema).option("recursiveFileLookup", "true").parquet(topic)
+        jobs.finish(jobs.start_archive(stream, path, f"{scratch}/rejects", f"{scratch}/progress", {"availableNow": True}))
+
+    archive(0)
+    L.backfill_history(read_table(spark, sf001, "txn_history"), path, "2026-03-01--00")
+    archive(1)
+    stored = lambda: Counter(map(key, lake_store.read_units(spark, path).drop("unit").select(*COLUMNS).collect()))
+    history = L.as_lake_rows(read_table(spark, sf001, "txn_history"), "2026-03-01--00")
+    kept = M.archived_rows(M.archive_split(messages)).withColumnsRenamed(
+        {"partition": "source_partition", "offset": "source_offset"}
+    )
+    want = Counter(map(key, kept.unionByName(history, allowMissingColumns=True).select(*COLUMNS).collect()))
+    assert stored() == want
+    reader = lake_store.read_units(spark, path)
+    assert "2026-03-01--00" in lake_store.compact(spark, path)
+    assert stored() == want
+    assert Counter(map(key, reader.select(*COLUMNS).collect())) == want  # one that began before the compaction
+    assert lake_store.compact(spark, path, ["2020-01-01--00"]) == []
+
+
+def test_a_lake_of_rejects_only_is_empty(spark, sf001, scratch):
+    bad = read_table(spark, sf001, "txn_messages").withColumn("value", F.lit("not json").cast("binary"))
+    bad.write.parquet(f"{scratch}/topic")
+    stream = spark.readStream.schema(bad.schema).parquet(f"{scratch}/topic")
+    jobs.finish(jobs.start_archive(stream, f"{scratch}/lake", f"{scratch}/rejects", f"{scratch}/progress", {"availableNow": True}))
+    assert lake_store.read_units(spark, f"{scratch}/lake").count() == 0
+    assert jobs.read_rejects(spark, f"{scratch}/rejects").count() == bad.count()
+
+
+def test_the_hour_is_utc_in_a_zone_with_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        hour = spark.sql("SELECT timestamp_seconds(1772937000) AS t").select(M.ingest_hour(F.col("t"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hour == "2026-03-08--02"
 
 
 def test_late_messages_match_brute_force(spark, odd):
@@ -95,8 +122,8 @@ def test_resends_count_identical_bodies(spark, odd):
 
 def test_hour_range_prunes_partitions(spark, sf001, scratch):
     path = f"{scratch}/lake"
-    L.write_lake(read_table(spark, sf001, "lake_archive").select(*L.LAKE_COLUMNS), path)
-    ranged = L.read_lake(spark, path, "2026-03-05--00", "2026-03-05--23")
+    lake_store.write_unit(read_table(spark, sf001, "lake_archive").select(*L.LAKE_COLUMNS), path, "all")
+    ranged = L.hour_range(lake_store.read_units(spark, path), "2026-03-05--00", "2026-03-05--23")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "PartitionFilters: [" in scan and "ingest_hour" in scan.split("PartitionFilters: [")[1].split("]")[0]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import messages as M
 from cardwatch.operators.forest import load_forest
+from cardwatch.operators.lake_store import read_units
 from cardwatch.operators.rules import message_rule_alerts
 from cardwatch.sources.tables import read_table
 from cardwatch.streaming import jobs
@@ -57,10 +58,11 @@ def test_rule_stream_equals_batch_across_restart(spark, sf01, scratch):
 def test_archive_stream_covers_every_message_once(spark, sf01, scratch):
     topic = f"{scratch}/topic"
     stage_topic(spark, topic, sf01, 3)
-    q1, q2 = jobs.start_archive(file_stream(spark, topic), f"{scratch}/lake", f"{scratch}/rejects", f"{scratch}/ckpt", ONCE)
-    jobs.finish(q1, q2)
-    lake = spark.read.parquet(f"{scratch}/lake")
-    rejects = spark.read.parquet(f"{scratch}/rejects")
+    jobs.finish(
+        jobs.start_archive(file_stream(spark, topic), f"{scratch}/lake", f"{scratch}/rejects", f"{scratch}/ckpt", ONCE)
+    )
+    lake = read_units(spark, f"{scratch}/lake")
+    rejects = jobs.read_rejects(spark, f"{scratch}/rejects")
     kept = keys(lake, "source_partition", "source_offset")
     rej = keys(rejects, "partition", "offset")
     all_msgs = keys(read_table(spark, sf01, "txn_messages"), "partition", "offset")
