@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions import json_read as J
+from cardwatch.operators import messages as M
+
 
 
 def message_resends(df: DataFrame) -> DataFrame:
@@ -76,3 +79,14 @@ def hour_of(ts_col: str = "timestamp"):
     """The instant truncated to its UTC hour, independent of the session time zone."""
     secs = F.unix_seconds(F.col(ts_col))
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def alert_resends(df: DataFrame) -> DataFrame:
+    """Alert bodies held by two or more messages, with the detector that wrote them: model, rule or unreadable."""
+    body = J.with_body(M.with_text(message_resends(df)), M.TEXT, [], ["is_fraud"])
+    kind = (
+        F.when(~J.parsed(), "unreadable")
+        .when(F.coalesce(J.boolean("is_fraud"), F.lit(False)), "model")
+        .otherwise("rule")
+    )
+    return body.select("value", kind.alias("kind"), "copies", "first_ts", "last_ts")

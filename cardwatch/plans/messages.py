@@ -12,7 +12,7 @@ from cardwatch.operators import topics
 from cardwatch.operators.forest import PROBABILITY, load_forest
 from cardwatch.operators.rules import amount_alerts
 from cardwatch.session import Workspace
-from cardwatch.sources.tables import FOREST_NODES, MESSAGES, SCALER_STATS, read_messages, read_table
+from cardwatch.sources.tables import ALERTS, FOREST_NODES, MESSAGES, SCALER_STATS, read_messages, read_table
 from cardwatch.streaming.jobs import read_rejects
 
 
@@ -121,3 +121,8 @@ def rule_model_overlap(spark: SparkSession, tables_dir: str, model_id: str = "sa
             "grp", "messages"
         )
     )
+
+
+def alert_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert bodies that appear more than once on the alert channel, by kind, with their first and last broker time."""
+    return topics.alert_resends(read_table(spark, tables_dir, ALERTS))

@@ -92,3 +92,18 @@ def score_distribution(spark: SparkSession, tables_dir: str, model_id: str = "fu
     return scored.groupBy(b.alias("bin"), S.LABEL).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(PROBABILITY).alias("mean_probability")
     )
+
+
+CUTOFFS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def model_threshold_sweep(
+    spark: SparkSession, tables_dir: str, model_id: str = "sampled_100", cutoffs: tuple[float, ...] = CUTOFFS
+) -> DataFrame:
+    """Confusion counts, precision and recall of a forest at several probability cut-offs, to choose the alert threshold."""
+    history = _history(spark, tables_dir).where(F.col(S.LABEL).isin(0, 1))
+    scored = _forest(spark, tables_dir, model_id).score(history, keep=[S.LABEL], keep_unscorable=True)
+    at_each = scored.withColumn("cutoff", F.explode(F.array(*map(F.lit, cutoffs))))
+    alert = F.coalesce(F.col(PROBABILITY) > F.col("cutoff"), F.lit(False))
+    counts = with_ratios(at_each.groupBy("cutoff").agg(*confusion(alert, F.col(S.LABEL))))
+    return counts.select("cutoff", "tp", "fp", "fn", "tn", "precision", "recall")
