@@ -30,7 +30,7 @@ def base(text):
 def texts():
     rng = random.Random(9)
     pieces = ["password", "Token", "API_KEY", "apikey", ":", "=", " ", '"', "'", "abc", "hunter2x", "AKIA", "ABCDEFGH12345678",
-              "deadbeef0123", "0123456789abcdef", "é😀", "\n", "secret: token", ": abcdef12"]
+              "deadbeef0123", "0123456789abcdef", "é😀", "\n", "secret: token", ": abcdef12"]
     made = ["".join(rng.choices(pieces, k=rng.randrange(1, 40))) for _ in range(300)]
     return corpus(n=10) + made + [f"😀 use {SHARED} here"] * 3 + [f"é {OWN}"]
 

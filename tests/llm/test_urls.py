@@ -9,7 +9,7 @@ MADE_UP = [
     "http://example.com/de/1#a", "http://www.example.com/de", "http://notnet/", "a://b://c.net/x", "http://a.com/x.net/y",
     "http://spam-farm.example.org/a", "http://x.spam-farm.example.com/a", "http://mycasinos.example.com/a",
     "http://a.com/x/ads/y", "http://a.com/user/login", "http://a.com/é/cart?x", "http://ads.a.com/", "http://heads.a.com/",
-]
+]
 
 
 def parts(url):
