@@ -26,9 +26,9 @@ LABELLED_ROWS = 12_000
 UNLABELLED_ROWS = 4_000
 SAMPLE_TASKS = 2
 
-ROUNDS = 1
+ROUNDS = 2
 SURE = 0.97
-KEEP_FROM = 0.4
+KEEP_FROM = 0.5
 
 # Words that so many of the learned documents have are features, the most frequent first.
 WORD_DOCUMENTS = 8
@@ -76,7 +76,7 @@ def _views(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _text_view() -> Pipeline:
     """Which words occur. The penalty leaves weight only on words that tell the classes apart."""
     words = CountVectorizer(inputCol="words", outputCol="features", minDF=WORD_DOCUMENTS, vocabSize=WORD_FEATURES, binary=True)
-    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=15, regParam=0.002, elasticNetParam=1.0)])
+    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=40, regParam=0.001, elasticNetParam=1.0)])
 
 
 def _page_view() -> Pipeline:

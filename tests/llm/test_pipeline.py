@@ -29,7 +29,7 @@ def test_held_out_labels_are_predicted(spark, data_root):
             .withColumnRenamed("count_if(kept)", "kept").collect()}
     total = {(r.quality, r.toxic): r["count"] for r in scored.groupBy("quality", "toxic").count().collect()}
     assert kept[1, 0] >= 0.97 * total[1, 0]
-    assert kept[0, 0] <= 0.25 * total[0, 0] and kept[1, 1] <= 0.5 * total[1, 1]
+    assert kept[0, 0] <= 0.05 * total[0, 0] and kept[1, 1] <= 0.5 * total[1, 1]
 
 
 def test_without_labels_every_document_is_kept(spark):
