@@ -4,7 +4,7 @@ Exact sampling ranks rows by a seeded hash of their content. To stay balanced
 when one class (or one repeated row) holds most of the data, no task ever sees a
 whole class:
 
-1. rows are hashed into ``2**bits`` buckets and counted per (class, bucket);
+1. rows are hashed into a fixed number of buckets and counted per (class, bucket);
 2. a running count over that small histogram finds, per class, the bucket where
    the quota runs out; buckets before it are taken whole;
 3. rows of that one bucket are collapsed into groups of identical rows (partial
@@ -16,19 +16,18 @@ whole class:
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
+from cardwatch.session import staged
 
 # Rows per generated chunk when identical rows of a cut group are re-emitted.
 _COPY_CHUNK = 1_000_000
-# Target number of rows per hash bucket; the bucket count follows from the data.
-_ROWS_PER_BUCKET = 1 << 17
-_MAX_CLASSES = 100_000
+# Rows are hashed into 2 ** _BUCKET_BITS buckets; only one bucket of each class is ranked.
+_BUCKET_BITS = 20
 
 
 def quotas(df: DataFrame, label: str = S.LABEL, fraction: float = 0.05) -> DataFrame:
@@ -38,8 +37,11 @@ def quotas(df: DataFrame, label: str = S.LABEL, fraction: float = 0.05) -> DataF
     rows go one each to the largest remainders, ties to the smaller label. All
     arithmetic is exact (decimal), so it holds at any row count.
     """
+    return _quotas_of(df.groupBy(label).agg(F.count(F.lit(1)).alias("rows_in_class")), label, fraction)
+
+
+def _quotas_of(counts: DataFrame, label: str, fraction: float) -> DataFrame:
     frac = F.lit(Decimal(repr(fraction))).cast("decimal(38,18)")
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows_in_class"))
     everything = Window.partitionBy()
     n = F.sum("rows_in_class").over(everything).cast("decimal(38,0)")
     with_k = counts.withColumn("_n", n).withColumn("_k", F.floor(F.col("_n") * frac).cast("decimal(38,0)"))
@@ -63,42 +65,30 @@ def _row_hashes(df: DataFrame, seed: int) -> tuple[Column, Column]:
     return F.xxhash64(F.lit(seed), *cols), F.hash(F.lit(seed), *cols)
 
 
-def _bucket_bits(class_counts: list[int]) -> int:
-    biggest = max(class_counts) if class_counts else 1
-    return int(min(24, max(4, math.ceil(math.log2(max(2, biggest / _ROWS_PER_BUCKET))))))
-
-
-def _plan(df: DataFrame, label: str, fraction: float, seed: int):
-    """Hash-keyed rows and, per class, the cut bucket and how many rows to take inside it."""
-    q_all = quotas(df, label, fraction)
-    q_all = q_all.select(label, "rows_in_class", "sample_rows").persist()
-    n_classes = q_all.count()
-    if n_classes > _MAX_CLASSES:
-        raise ValueError(f"{n_classes} distinct labels; stratified sampling expects a few classes")
-    q_rows = q_all.collect()
-    q_all.unpersist()
-    # The per-class quotas are a handful of rows; reuse them instead of counting again.
-    q = df.sparkSession.createDataFrame(q_rows, q_all.schema)
-    bits = _bucket_bits([r["rows_in_class"] for r in q_rows])
+def _plan(df: DataFrame, label: str, fraction: float, seed: int) -> DataFrame:
+    """Rows with their hashes, their class's cut bucket and how many rows to take inside it.
 
+    One pass counts the rows per class and bucket; class sizes, quotas and cut
+    points all follow from those counts.
+    """
     h1, h2 = _row_hashes(df, seed)
     keyed = df.withColumn("_h1", h1).withColumn("_h2", h2).withColumn(
-        "_bucket", F.shiftrightunsigned(F.col("_h1"), 64 - bits).cast("int")
+        "_bucket", F.shiftrightunsigned(F.col("_h1"), 64 - _BUCKET_BITS).cast("int")
     )
-    hist = keyed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = staged(keyed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_cnt")), "sample_histogram")
+    sizes = hist.groupBy(label).agg(F.sum("_cnt").alias("rows_in_class"))
+    quota = _quotas_of(sizes, label, fraction).select(label, F.col("sample_rows").alias("_quota"))
     running = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_incl", F.sum("_cnt").over(running))
-    quota_df = F.broadcast(q.select(label, F.col("sample_rows").alias("_quota")))
     cut = (
-        hist.join(quota_df, label)
+        hist.withColumn("_incl", F.sum("_cnt").over(running))
+        .join(quota, label)
         .where((F.col("_incl") >= F.col("_quota")) & (F.col("_quota") > 0))
         .groupBy(label)
         .agg(F.min_by(F.struct("_bucket", (F.col("_quota") - (F.col("_incl") - F.col("_cnt"))).alias("_need")), "_bucket").alias("c"))
         .select(label, F.col("c._bucket").alias("_cut"), F.col("c._need").alias("_need"))
     )
-    # One row per class at most: a bounded broadcast.
-    keyed = keyed.join(F.broadcast(cut), label, "left").fillna({"_cut": -1, "_need": 0})
-    return keyed
+    # Written with one row per class, so that Spark knows its size when it chooses the join.
+    return keyed.join(staged(cut, "sample_cuts"), label, "left").fillna({"_cut": -1, "_need": 0})
 
 
 def _boundary_groups(keyed: DataFrame, label: str, content: list[str]) -> DataFrame:
@@ -142,10 +132,10 @@ def mark_stratified_sample(
     outside = keyed.where(F.col("_bucket") != F.col("_cut")).select(
         *content, (F.col("_bucket") < F.col("_cut")).alias(flag)
     )
-    groups = _boundary_groups(keyed, label, content).withColumn("_left", F.col("_copies") - F.col("_take"))
-    taken = _emit_copies(groups, "_take", content).withColumn(flag, F.lit(True))
-    left = _emit_copies(groups, "_left", content).withColumn(flag, F.lit(False))
-    return outside.unionByName(taken).unionByName(left)
+    taken = F.struct(F.col("_take").alias("_n"), F.lit(True).alias(flag))
+    left = F.struct((F.col("_copies") - F.col("_take")).alias("_n"), F.lit(False).alias(flag))
+    groups = _boundary_groups(keyed, label, content).select("_h1", *content, F.inline(F.array(taken, left)))
+    return outside.unionByName(_emit_copies(groups, "_n", [*content, flag]))
 
 
 def approx_stratified_sample(

@@ -23,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
@@ -114,12 +114,20 @@ class TrainResult:
     scored: DataFrame
 
 
-def _save(model: PipelineModel, path: str | None) -> None:
+def _save(model: PipelineModel, path: str | None, training_rows: int) -> None:
+    """Save a model to a new folder, with the number of rows it was trained on beside its stages."""
     if path:
-        model.write().overwrite().save(path)
+        model.save(path)
+        count = SparkSession.active().range(1).select(F.lit(training_rows).cast("bigint").alias("training_rows"))
+        count.write.parquet(f"{path}/training_rows")
         log.info("saved model to %s", path)
 
 
+def saved_training_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows that the model saved at ``path`` was trained on."""
+    return spark.read.parquet(f"{path}/training_rows").first().training_rows
+
+
 def _prepare(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return complete_rows(df, features).select(*features, F.col(label).cast("int").alias(label), binary_label(label))
 
@@ -136,7 +144,7 @@ def train_full(
         model = unit_variance_pipeline(features, preset).fit(rows)
     finally:
         rows.unpersist()
-    _save(model, model_path)
+    _save(model, model_path, n)
     scored = with_scores(model, _prepare(df, features, label), [*features, label])
     return TrainResult(model, model_path, n, scored)
 
@@ -150,21 +158,22 @@ def train_sampled(
     Returns every complete row scored, with ``in_sample`` marking the training rows.
     """
     base = complete_rows(df, features).select(*features, F.col(label).cast("int").alias(label))
-    # Kept cached for the returned scores, which read every row again; the
-    # caller may unpersist ``TrainResult.scored`` inputs once consumed.
-    marked = mark_stratified_sample(base, label, fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    sample = marked.where("in_sample").select(*features, label, binary_label(label))
-    n = sample.count()
-    log.info("sampled preset: %d training rows", n)
-    scaler = fit_zscore(sample, features)
-    model = zscore_pipeline(scaler, preset).fit(sample)
-    _save(model, model_path)
+    marked = mark_stratified_sample(base, label, fraction, seed)
+    sample = marked.where("in_sample").select(*features, label, binary_label(label)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = sample.count()
+        log.info("sampled preset: %d training rows", n)
+        scaler = fit_zscore(sample, features)
+        model = zscore_pipeline(scaler, preset).fit(sample)
+    finally:
+        sample.unpersist()
+    _save(model, model_path, n)
     scored = with_scores(model, marked, [*features, label, "in_sample"])
     return TrainResult(model, model_path, n, scored)
 
 
 def model_roundtrip(df: DataFrame, model_path: str, features: Sequence[str] = S.FEATURES, label: str = S.LABEL) -> DataFrame:
-    """Train the full preset, save it twice to one path, load it, and score every training row with both."""
+    """Train the full preset, save it, save it again over itself, load it, and score every training row with both."""
     result = train_full(df, model_path, features, label)
     result.model.write().overwrite().save(model_path)
     loaded = PipelineModel.load(model_path)

@@ -8,6 +8,7 @@ from cardwatch import schema as S
 from cardwatch.operators import history as H
 from cardwatch.operators import sampling, scaling
 from cardwatch.operators.rules import rule_filter
+from cardwatch.session import staged
 from cardwatch.sources.tables import HISTORY, read_table
 
 
@@ -134,7 +135,7 @@ def zscore_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_scaled_features(spark: SparkSession, tables_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """The sampled preset's training set: the exact sample of complete rows, z-scored over the sample."""
     rows = H.complete_rows(_history(spark, tables_dir))
-    sample = sampling.stratified_sample(rows, S.LABEL, fraction, seed).cache()
+    sample = staged(sampling.stratified_sample(rows, S.LABEL, fraction, seed), "sampled_scaled_features")
     return scaling.zscore_scaling(sample)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock for hour partitions, adaptive
 # execution for shuffle sizing and skew, and Arrow for the rare pandas path.
@@ -81,4 +81,11 @@ class Workspace:
         self.root = f"{base}/{job}/{uuid.uuid4().hex[:12]}"
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
\ No newline at end of file
+        return "/".join([self.root, *parts])
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps don't compute it again."""
+    path = Workspace(df.sparkSession, job).path("rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

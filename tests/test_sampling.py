@@ -73,3 +73,8 @@ def test_approximate_sample_within_bounds(spark, sf01):
     got = Counter(r.Class for r in sampling.approx_stratified_sample(hist).select("Class").collect())
     for c, nc in n.items():
         assert abs(got[c] - 0.05 * nc) <= 4 * math.sqrt(0.0475 * nc) + 1
+
+
+def test_sample_reads_the_table_twice_after_one_count(spark, sf01):
+    plan = sampling.mark_stratified_sample(read_table(spark, sf01, "txn_history"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [Time") == 2

@@ -38,6 +38,9 @@ def test_full_preset_learns_and_saves(spark, sf1, scratch):
     assert result.model.stages[0].getInputCols() == S.FEATURES
     loaded = PipelineModel.load(f"{scratch}/model")
     assert len(loaded.stages) == 3
+    assert TR.saved_training_rows(spark, f"{scratch}/model") == result.training_rows
+    with pytest.raises(Exception, match="(?i)already exists"):
+        result.model.save(f"{scratch}/model")
 
 
 def test_roundtrip_scores_identically(spark, sf01, scratch):
