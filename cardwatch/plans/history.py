@@ -11,9 +11,6 @@ from cardwatch.operators.rules import rule_filter
 from cardwatch.session import staged
 from cardwatch.sources.tables import HISTORY, read_table
 
-
-FEATURE_NAMES = [f"V{i}" for i in range(1, 29)] + ["Amount"]
-
 # Expected results as DuckDB SQL, for the queries whose results SQL states exactly.
 AMOUNTS_ABOVE_THRESHOLD_SQL = """
 SELECT * FROM txn_history WHERE Amount > 2000 AND NOT isnan(Amount)
@@ -65,7 +62,7 @@ FEATURE_STATISTICS_SQL = "WITH h AS MATERIALIZED (SELECT * FROM txn_history)\n"
        stddev_pop({f}) FILTER (WHERE NOT isnan({f})) AS stddev_pop,
        min({f}) FILTER (WHERE NOT isnan({f})) AS min, max({f}) FILTER (WHERE NOT isnan({f})) AS max
 FROM h"""
-    for i, f in enumerate(FEATURE_NAMES)
+    for i, f in enumerate(S.FEATURES)
 )
 
 

@@ -8,8 +8,10 @@ checkpoint and adds nothing for messages it has already processed.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schema as S
 from cardwatch.operators.forest import FrozenForest, load_forest
@@ -18,7 +20,7 @@ from cardwatch.operators.lake_store import read_units
 from cardwatch.session import Workspace
 from cardwatch.sources.tables import ALERTS, FOREST_NODES, MESSAGES, SCALER_STATS, read_table
 from cardwatch.streaming import jobs
-from cardwatch.streaming.sources import captured_topic
+from cardwatch.streaming.sources import captured_topic, kafka_topic
 
 ONCE = {"availableNow": True}
 
@@ -34,6 +36,21 @@ def _run(spark, df: DataFrame, ws: Workspace, name: str, partition_by=()) -> Dat
     return spark.read.parquet(sink.path)
 
 
+def detect_by_amount(spark: SparkSession, bootstrap_servers: str, checkpoint: str, source: str = "transactions",
+                     target: str = "fraud_alerts", threshold: float = S.AMOUNT_THRESHOLD) -> StreamingQuery:
+    """Run the amount rule from one Kafka topic to another until stopped; ``checkpoint`` keeps its progress."""
+    alerts = jobs.rule_alerts(kafka_topic(spark, bootstrap_servers, source), threshold)
+    return jobs.publish_alerts(alerts, bootstrap_servers, checkpoint, target)
+
+
+def detect_by_model(spark: SparkSession, bootstrap_servers: str, checkpoint: str, model_path: str,
+                    source: str = "transactions", target: str = "fraud_alerts") -> StreamingQuery:
+    """Run a saved forest from one Kafka topic to another until stopped; ``checkpoint`` keeps its progress."""
+    model = PipelineModel.load(model_path)
+    alerts = jobs.pipeline_model_alerts(kafka_topic(spark, bootstrap_servers, source), model)
+    return jobs.publish_alerts(alerts, bootstrap_servers, checkpoint, target)
+
+
 def rule_alert_stream(spark: SparkSession, tables_dir: str, threshold: float = S.AMOUNT_THRESHOLD,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     ws = Workspace(spark, "rule_alert_stream")
@@ -148,8 +165,6 @@ def trained_model_alert_stream(spark: SparkSession, tables_dir: str, model_path:
     The detector loads the saved ``PipelineModel`` once before its stream
     starts, as a deployment would after either trainer has run.
     """
-    from pyspark.ml import PipelineModel
-
     from cardwatch.operators import training as TR
     from cardwatch.sources.tables import HISTORY
 

@@ -59,6 +59,12 @@ def kafka_channel(alerts: DataFrame, column: str = "alert") -> DataFrame:
     return alerts.select(F.col(column).cast("string").alias("value"))
 
 
+def publish_alerts(alerts: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str = "fraud_alerts") -> StreamingQuery:
+    """Write a detector's alert bodies, and nothing else, to a Kafka topic."""
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+    return start(kafka_channel(alerts), Sink("", checkpoint, "kafka", options=options))
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for bounded queries (``availableNow``) and raise the first failure."""
     for q in queries:
