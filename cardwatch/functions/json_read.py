@@ -80,6 +80,38 @@ def object_map(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", READ_OPTIONS)
 
 
+def typed_entries(text: Column) -> Column:
+    """``array<struct<key, json_type>>`` of an object's top-level keys, each once, with the type of its last value.
+
+    A value read as text no longer shows whether it was quoted. So every
+    string gets a mark as its first character before the read: quotes inside
+    strings are spelled as escapes first, and then each pair of quotes is a string.
+    """
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marked = F.regexp_replace(plain, '"([^"]*+)"', '"~$1"')
+    entries = F.reverse(F.map_entries(object_map(marked)))
+
+    def named(entry: Column) -> Column:
+        first = F.substring(entry["value"], 1, 1)
+        kind = (
+            F.when(entry["value"].isNull(), "null")
+            .when(first == "~", "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("json_type"))
+
+    # The array is bound once, as the only element of another, so that the body isn't read for each use.
+    return F.transform(
+        F.array(entries),
+        lambda all_: F.transform(
+            F.filter(all_, lambda e, i: F.array_position(F.transform(all_, lambda x: x["key"]), e["key"]) == i + 1), named
+        ),
+    )[0]
+
+
 def typed_struct(text: Column, numbers: Iterable[str], booleans: Iterable[str] = ()) -> Column:
     """The named fields read as doubles and booleans, each null unless it has that JSON type."""
     fields = [T.StructField(n, T.DoubleType()) for n in numbers]

@@ -95,6 +95,39 @@ class FrozenForest:
                 total += self.leaf_score[at[:, tree]]
         return np.where(finite, total / len(self.roots), np.nan)
 
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """What each feature adds to the probability of each row, all features finite.
+
+        A step from a split to its child changes the fraud share; the change
+        counts for the feature that the split tests.
+        """
+        x = (rows - self.means) / self.stds
+        row, out = np.arange(len(x)), np.zeros(x.shape)
+        for root in self.roots:
+            at = np.full(len(x), root)
+            while True:
+                below = np.where(x[row, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+                if (below == at).all():
+                    break
+                out[row, self.feature[at]] += self.leaf_score[below] - self.leaf_score[at]
+                at = below
+        return out / len(self.roots)
+
+    def explain(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """One row per row of ``df`` and feature: the columns ``keep``, ``feature``, its ``value`` and ``contribution``."""
+
+        @F.pandas_udf("array<double>")
+        def contributions(*features: pd.Series) -> pd.Series:
+            return pd.Series(list(self.contributions(np.column_stack([f.to_numpy(float) for f in features]))))
+
+        values = [F.col(f).cast("double") for f in self.features]
+        names = F.array(*(F.lit(f) for f in self.features))
+        explained = df.select(*keep, F.array(*values).alias("_values"), contributions(*values).alias("_parts"))
+        parts = F.arrays_zip(names.alias("feature"), F.col("_values").alias("value"), F.col("_parts").alias("contribution"))
+        return explained.select(*keep, F.inline(parts).alias("feature", "value", "contribution")).withColumn(
+            "contribution", F.round("contribution", 9)
+        )
+
     def _probability(self) -> Column:
         @F.pandas_udf("double")
         def probability(*features: pd.Series) -> pd.Series:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch import schema as S
 from cardwatch.functions import json_read as J
 from cardwatch.operators import messages as M
 
@@ -90,3 +91,21 @@ def alert_resends(df: DataFrame) -> DataFrame:
         .otherwise("rule")
     )
     return body.select("value", kind.alias("kind"), "copies", "first_ts", "last_ts")
+
+
+def key_inventory(df: DataFrame) -> DataFrame:
+    """Every top-level key of the parsed messages by the type of its value.
+
+    One row per ``key`` and ``json_type``: ``in_schema``, the number of
+    ``messages`` and their first and last broker time. A key that a body
+    repeats counts once, with its last value.
+    """
+    text = F.col(M.TEXT)
+    bodies = M.with_text(df).where(J.is_object(text)).select("timestamp", J.typed_entries(text).alias("entries"))
+    keys = bodies.select("timestamp", F.inline("entries"))
+    return keys.groupBy("key", "json_type").agg(
+        F.first("key").isin(S.TRANSACTION_FIELDS).alias("in_schema"),
+        F.count(F.lit(1)).alias("messages"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )

@@ -9,6 +9,7 @@ from cardwatch import schema as S
 from cardwatch.operators import history as H
 from cardwatch.operators import lake as L
 from cardwatch.operators import messages as M
+from cardwatch.operators.drift import feature_drift as drift_by_day
 from cardwatch.operators.forest import PREDICTION, PROBABILITY, load_forest
 from cardwatch.operators.lake_store import read_units, write_unit
 from cardwatch.session import Workspace
@@ -111,3 +112,8 @@ def hourly_score_drift(spark: SparkSession, tables_dir: str, model_id: str = "sa
         F.count(F.when(F.col(PROBABILITY) > 0.5, 1)).alias("alerts"),
         F.try_divide(F.count(F.when(F.col(PROBABILITY) > 0.5, 1)), F.count(PROBABILITY)).alias("alert_share"),
     )
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature and day, how far archived transactions have drifted from the labelled history."""
+    return drift_by_day(read_table(spark, tables_dir, HISTORY), _lake(spark, tables_dir))

@@ -9,7 +9,7 @@ from cardwatch import schema as S
 from cardwatch.functions import json_read as J
 from cardwatch.operators import messages as M
 from cardwatch.operators import topics
-from cardwatch.operators.forest import PROBABILITY, load_forest
+from cardwatch.operators.forest import PREDICTION, PROBABILITY, load_forest
 from cardwatch.operators.rules import amount_alerts
 from cardwatch.session import Workspace
 from cardwatch.sources.tables import ALERTS, FOREST_NODES, MESSAGES, SCALER_STATS, read_messages, read_table
@@ -126,3 +126,16 @@ def rule_model_overlap(spark: SparkSession, tables_dir: str, model_id: str = "sa
 def alert_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert bodies that appear more than once on the alert channel, by kind, with their first and last broker time."""
     return topics.alert_resends(read_table(spark, tables_dir, ALERTS))
+
+
+def message_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key that transaction messages carry, by value type, to notice new, misspelt or retyped fields."""
+    return topics.key_inventory(_topic(spark, tables_dir))
+
+
+def alert_explanations(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100") -> DataFrame:
+    """How much every feature raised or lowered the fraud probability of each message that the model alerts."""
+    forest = load_forest(read_table(spark, tables_dir, FOREST_NODES), read_table(spark, tables_dir, SCALER_STATS), model_id)
+    position = ["partition", "offset"]
+    scored = forest.score(M.scorable_messages(_messages(spark, tables_dir)), keep=[*position, *S.FEATURES])
+    return forest.explain(scored.where(F.col(PREDICTION) == 1), position)
