@@ -159,6 +159,17 @@ def hourly_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.total_counts(spark.read.parquet(ws.path("partials")))
 
 
+def alert_cases(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Alerts gathered into one case per transaction, however late or often they come.
+
+    Run again with the same ``work_dir``, the job adds the alerts that have arrived since.
+    """
+    work_dir = work_dir or Workspace(spark, "alert_cases").path("cases")
+    src = captured_topic(spark, tables_dir, ALERTS)
+    jobs.finish(jobs.start_batch_counts(src, jobs.alert_case_parts, f"{work_dir}/parts", f"{work_dir}/checkpoint", ONCE))
+    return jobs.alert_cases(spark.read.parquet(f"{work_dir}/parts"))
+
+
 def trained_model_alert_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the full preset on the history, save it, load it back, and stream-score the topic with it.
 

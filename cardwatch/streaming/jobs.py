@@ -276,3 +276,30 @@ def total_counts(partials: DataFrame, key: str = "hour") -> DataFrame:
     """Sum the per-batch partial counts written by ``start_batch_counts``."""
     measures = [c for c in partials.columns if c not in (key, "batch_id")]
     return partials.groupBy(key).agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
+
+
+# Cases ----------------------------------------------------------------------
+
+def alert_case_parts(alerts: DataFrame) -> DataFrame:
+    """One row per transaction among the readable alerts: its 31 fields, alerts by kind, first and last broker time.
+
+    Equal fields make a transaction; nulls match nulls and NaN matches NaN.
+    """
+    body = J.with_body(M.with_text(alerts), M.TEXT, S.TRANSACTION_FIELDS, ["is_fraud"]).where(J.parsed())
+    values = {f: J.number(f) for f in S.TRANSACTION_FIELDS} | {"model": F.coalesce(J.boolean("is_fraud"), F.lit(False))}
+    return J.project(body, ["timestamp"], values).groupBy(*S.TRANSACTION_FIELDS).agg(
+        F.count_if(~F.col("model")).alias("rule_alerts"),
+        F.count_if(F.col("model")).alias("model_alerts"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+
+
+def alert_cases(parts: DataFrame) -> DataFrame:
+    """The cases as they stand: what all micro-batches so far have found of each transaction."""
+    return parts.groupBy(*S.TRANSACTION_FIELDS).agg(
+        F.sum("rule_alerts").alias("rule_alerts"),
+        F.sum("model_alerts").alias("model_alerts"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
