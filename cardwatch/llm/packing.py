@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import WORD, ascii_lower
+from cardwatch.llm.bpe import encode_documents
+from cardwatch.llm.common import ascii_lower
 
 SEQUENCE_TOKENS = 2048
 
 # Documents of one source that a sequence may hold, so that no source fills one alone.
 MOST_OF_A_SOURCE = 4
 
-# Pieces packed together in one task.
+# Pieces packed together in one task, at most about so many.
 GROUP_ROWS = 4096
 
 
@@ -66,66 +68,77 @@ class Bins:
 
 
 def _pack(capacity: int, most_of_a_source: int):
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "id", "first"], ascending=[False, True, True], kind="stable")
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("id", "ascending"), ("first", "ascending")])
         bins = Bins(capacity, most_of_a_source)
-        source, cluster = (rows[c].astype(object).where(rows[c].notna(), None) for c in ("source", "cluster"))
-        rows["bin"] = [bins.place(*x) for x in zip(rows["length"].tolist(), source, cluster, strict=True)]
-        packed = rows.groupby("bin", sort=True).agg(
-            doc_ids=("id", list), first_tokens=("first", list), lengths=("length", list), n_tokens=("length", "sum")
+        placed = np.array([bins.place(*x) for x in zip(*(rows[c].to_pylist() for c in ("length", "source", "cluster")), strict=True)])
+        rows = rows.take(np.argsort(placed, kind="stable"))
+        ends = np.cumsum(np.bincount(placed))  # every bin has a piece
+        pieces = np.concatenate([[0], ends])
+        before = np.concatenate([[0], np.cumsum(rows["length"].to_numpy())])
+
+        def lists(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+        return pa.table(
+            {
+                "sequence_id": (rows["group"][0].as_py() << 32) + np.arange(len(ends)),
+                "doc_ids": lists(rows["id"].combine_chunks(), pieces),
+                "first_tokens": lists(rows["first"].combine_chunks(), pieces),
+                "lengths": lists(rows["length"].combine_chunks(), pieces),
+                "n_tokens": np.diff(before[pieces]),
+            }
         )
-        packed.insert(0, "sequence_id", (int(key[0]) << 32) + packed.index.to_numpy())
-        return packed.reset_index(drop=True)
 
     return run
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD))
-
-
 def pack_documents(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     most_of_a_source: int = MOST_OF_A_SOURCE,
-    tokens: Column | None = None,
     cluster: Column | None = None,
+    tokenizer_dir: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``doc_ids``, ``first_tokens``, ``lengths``, ``n_tokens``.
 
-    The i-th entry of the lists is a piece of a document: its id, where the
-    piece starts and its length. A document longer than ``capacity`` is cut
-    into full sequences and a rest. No sequence has two pieces of one
-    ``cluster`` (default: equal texts, A-Z lower-cased) or more than
-    ``most_of_a_source`` of one source. ``tokens`` counts a document's tokens
-    (default: its words). Texts that are null or without tokens are in no
-    sequence; rows without id are packed with a null in ``doc_ids``.
+    The i-th entry of the lists is a piece of a document: its id, the token
+    where the piece starts and its length in tokens of ``encode_documents``. A
+    document longer than ``capacity`` is cut into full sequences and a rest. No
+    sequence has two pieces of one ``cluster`` (default: equal texts, A-Z
+    lower-cased) or more than ``most_of_a_source`` of one source. Null and
+    empty texts are in no sequence; rows without id are packed with a null in
+    ``doc_ids``.
 
-    Pieces are dealt at random over groups of about ``GROUP_ROWS``, so a large
-    source or cluster spreads over all of them; texts aren't shuffled.
+    Pieces are dealt at random over groups of at most about ``GROUP_ROWS``, so
+    a large source or cluster spreads over all of them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     whole = docs.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(source_col).cast("string").alias("source"),
-        (F.xxhash64(ascii_lower(text)) if cluster is None else cluster.cast("string")).alias("cluster"),
-        F.coalesce(word_count(text) if tokens is None else tokens, F.lit(0)).cast("long").alias("n"),
-    )
-    groups = max(1, math.ceil(docs.count() / GROUP_ROWS))
-    pieces = whole.where(F.col("n") > 0).withColumn(
-        "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(capacity).cast("long")))
+        F.struct(
+            F.col(id_col).cast("long").alias("id"),
+            F.col(source_col).cast("string").alias("source"),
+            (F.xxhash64(ascii_lower(text)) if cluster is None else cluster.cast("string")).alias("cluster"),
+        ).alias("doc"),
+        text.alias("text"),
     )
+    # A text has at most as many tokens as bytes.
+    most_pieces = docs.select(F.sum(1 + F.floor(F.octet_length(text) / capacity))).first()[0] or 0
+    groups = max(1, math.ceil(most_pieces / GROUP_ROWS))
+    encoded = encode_documents(whole, tokenizer_dir, id_col="doc", with_digests=False)
+    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(capacity).cast("long"))
+    pieces = encoded.where(F.col("n_tokens") > 0).select("doc.*", "n_tokens", F.explode(starts).alias("first"))
     return (
         pieces.select(
             "id", "source", "cluster", "first",
-            F.least(F.lit(capacity).cast("long"), F.col("n") - F.col("first")).alias("length"),
+            F.least(F.lit(capacity).cast("long"), F.col("n_tokens") - F.col("first")).alias("length"),
             F.pmod(F.xxhash64("id", "first", "cluster"), F.lit(groups)).alias("group"),
         )
         .groupBy("group")
-        .applyInPandas(
+        .applyInArrow(
             _pack(capacity, most_of_a_source),
             "sequence_id long, doc_ids array<long>, first_tokens array<long>, lengths array<long>, n_tokens long",
         )

@@ -1,12 +1,15 @@
 from collections import Counter
 
+from cardwatch.llm.bpe import encode_documents
 from cardwatch.llm.packing import Bins, pack_documents
 from tests.llm.rows import corpus, documents
 
 
-def test_every_word_is_packed_once_without_conflicts(spark):
+def test_every_token_is_packed_once_without_conflicts(spark):
     texts = corpus() + ["same text here"] * 20
-    sequences = pack_documents(documents(spark, texts), capacity=100).collect()
+    docs = documents(spark, texts)
+    n_tokens = {r.doc_id: r.n_tokens for r in encode_documents(docs).collect()}
+    sequences = pack_documents(docs, capacity=100).collect()
     pieces = Counter()
     for s in sequences:
         assert s.n_tokens == sum(s.lengths) <= 100
@@ -15,7 +18,7 @@ def test_every_word_is_packed_once_without_conflicts(spark):
         assert len(set(keys)) == len(keys)
         for i, first, length in zip(s.doc_ids, s.first_tokens, s.lengths):
             pieces.update((i, k) for k in range(first, first + length))
-    assert pieces == Counter((i, k) for i, t in enumerate(texts) for k in range(len((t or "").split())))
+    assert pieces == Counter((i, k) for i, n in n_tokens.items() for k in range(n))
     assert len({s.sequence_id for s in sequences}) == len(sequences)
 
 
@@ -32,3 +35,8 @@ def test_nulls_and_empty_tables(spark):
     docs = documents(spark, ["a b", None, "c"]).selectExpr("nullif(doc_id, 0) doc_id", "text", "CAST(NULL AS string) source", "1 AS length")
     assert sorted(i or -1 for s in pack_documents(docs).collect() for i in s.doc_ids) == [-1, 2]
     assert pack_documents(docs.where("false")).count() == 0
+
+
+def test_a_long_text_without_white_space_is_cut(spark):
+    sequences = pack_documents(documents(spark, ["x1" * 500]), capacity=100).collect()
+    assert len(sequences) > 1 and max(s.n_tokens for s in sequences) == 100

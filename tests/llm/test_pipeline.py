@@ -16,8 +16,8 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
         assert docs.columns == columns and 0 < docs.count() <= count
         count = docs.count()
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    with_words = {r.doc_id for r in docs.collect() if r.text.split()}
-    assert {i for s in sequences for i in s.doc_ids} == with_words
+    with_text = {r.doc_id for r in docs.collect() if r.text}
+    assert {i for s in sequences for i in s.doc_ids} == with_text
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
