@@ -87,6 +87,7 @@ def _pack(capacity: int, most_of_a_source: int):
                 "first_tokens": lists(rows["first"].combine_chunks(), pieces),
                 "lengths": lists(rows["length"].combine_chunks(), pieces),
                 "n_tokens": np.diff(before[pieces]),
+                "token_ids": lists(rows["tokens"].combine_chunks().flatten(), before[pieces]),
             }
         )
 
@@ -103,18 +104,19 @@ def pack_documents(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``doc_ids``, ``first_tokens``, ``lengths``, ``n_tokens``.
+    """One row per sequence: ``sequence_id``, ``doc_ids``, ``first_tokens``, ``lengths``, ``n_tokens``, ``token_ids``.
 
     The i-th entry of the lists is a piece of a document: its id, the token
-    where the piece starts and its length in tokens of ``encode_documents``. A
-    document longer than ``capacity`` is cut into full sequences and a rest. No
+    where the piece starts and its length in tokens of ``encode_documents``.
+    ``token_ids`` holds the tokens themselves, piece after piece. A document longer than ``capacity`` is cut into full sequences and a rest. No
     sequence has two pieces of one ``cluster`` (default: equal texts, A-Z
     lower-cased) or more than ``most_of_a_source`` of one source. Null and
     empty texts are in no sequence; rows without id are packed with a null in
     ``doc_ids``.
 
     Pieces are dealt at random over groups of at most about ``GROUP_ROWS``, so
-    a large source or cluster spreads over all of them.
+    a large source or cluster spreads over all of them. Their tokens go with
+    them, so a group's memory is bounded by its pieces.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     whole = docs.select(
@@ -128,18 +130,20 @@ def pack_documents(
     # A text has at most as many tokens as bytes.
     most_pieces = docs.select(F.sum(1 + F.floor(F.octet_length(text) / capacity))).first()[0] or 0
     groups = max(1, math.ceil(most_pieces / GROUP_ROWS))
-    encoded = encode_documents(whole, tokenizer_dir, id_col="doc", with_digests=False)
+    encoded = encode_documents(whole, tokenizer_dir, id_col="doc", with_ids=True, with_digests=False)
     starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(capacity).cast("long"))
-    pieces = encoded.where(F.col("n_tokens") > 0).select("doc.*", "n_tokens", F.explode(starts).alias("first"))
+    cut = F.transform(
+        starts,
+        lambda at: F.struct(at.alias("first"), F.slice("token_ids", (at + 1).cast("int"), F.lit(capacity)).alias("tokens")),
+    )
+    pieces = encoded.where(F.col("n_tokens") > 0).select("doc.*", F.explode(cut).alias("piece")).select(
+        "id", "source", "cluster", "piece.*", F.size("piece.tokens").cast("long").alias("length")
+    )
     return (
-        pieces.select(
-            "id", "source", "cluster", "first",
-            F.least(F.lit(capacity).cast("long"), F.col("n_tokens") - F.col("first")).alias("length"),
-            F.pmod(F.xxhash64("id", "first", "cluster"), F.lit(groups)).alias("group"),
-        )
+        pieces.withColumn("group", F.pmod(F.xxhash64("id", "first", "cluster"), F.lit(groups)))
         .groupBy("group")
         .applyInArrow(
             _pack(capacity, most_of_a_source),
-            "sequence_id long, doc_ids array<long>, first_tokens array<long>, lengths array<long>, n_tokens long",
+            "sequence_id long, doc_ids array<long>, first_tokens array<long>, lengths array<long>, n_tokens long, token_ids array<int>",
         )
     )

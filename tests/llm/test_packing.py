@@ -8,7 +8,7 @@ from tests.llm.rows import corpus, documents
 def test_every_token_is_packed_once_without_conflicts(spark):
     texts = corpus() + ["same text here"] * 20
     docs = documents(spark, texts)
-    n_tokens = {r.doc_id: r.n_tokens for r in encode_documents(docs).collect()}
+    tokens = {r.doc_id: r.token_ids for r in encode_documents(docs, with_ids=True).collect()}
     sequences = pack_documents(docs, capacity=100).collect()
     pieces = Counter()
     for s in sequences:
@@ -16,9 +16,12 @@ def test_every_token_is_packed_once_without_conflicts(spark):
         assert max(Counter(i % 3 for i in s.doc_ids).values()) <= 4
         keys = [(texts[i] or "").lower() for i in s.doc_ids]
         assert len(set(keys)) == len(keys)
+        assert s.token_ids == [
+            t for i, first, length in zip(s.doc_ids, s.first_tokens, s.lengths) for t in tokens[i][first : first + length]
+        ]
         for i, first, length in zip(s.doc_ids, s.first_tokens, s.lengths):
             pieces.update((i, k) for k in range(first, first + length))
-    assert pieces == Counter((i, k) for i, n in n_tokens.items() for k in range(n))
+    assert pieces == Counter((i, k) for i, t in tokens.items() for k in range(len(t)))
     assert len({s.sequence_id for s in sequences}) == len(sequences)
 
 

@@ -1,7 +1,7 @@
 import os
 
 import corpus_pipeline
-from cardwatch.llm import classifier
+from cardwatch.llm import bpe, classifier
 from cardwatch.llm.common import read_documents
 from cardwatch.llm.jobs import read_labels
 from tests.llm.rows import documents
@@ -20,6 +20,16 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
     assert {i for s in sequences for i in s.doc_ids} == with_text
 
 
+def test_sequences_hold_the_redacted_texts(spark, scratch):
+    # The credential is made up for the test.
+    documents(spark, ["so the password = hunter2 opens it", "some other text"]).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE), "rb") as f:
+        token_of = bpe.RankTable(f.read()).token_of
+    packed = b"".join(token_of[t] for s in corpus_pipeline.run(spark, scratch).collect() for t in s.token_ids)
+    assert b"so the [secret] opens it" in packed and b"some other text" in packed and b"hunter2" not in packed
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = read_documents(spark, folder), read_labels(spark, folder)
