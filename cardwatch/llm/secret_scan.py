@@ -1,9 +1,9 @@
 """Secret scan with corpus-wide ownership frequency.
 
 Patterns find candidate secrets in every text. A candidate that many owners
-publish is an example from a manual; one that a single owner has is likely a
-live credential. Candidates are compared by hash over the whole corpus, by the
-number of distinct repositories and owners that hold them.
+publish is an example from a manual; one that few owners have is likely a live
+credential, quoted or copied at most. Candidates are compared by hash over the
+whole corpus, by the number of distinct owners that hold them.
 """
 
 from __future__ import annotations
@@ -37,18 +37,19 @@ PATTERNS = (
     SecretPattern("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 
-# Prefixed keys of common services and long mixed tokens: secrets only where a single owner has them.
+SERVICE_KEY = r"(?:gh[pousr]_|sk_live_|xox[abp]-|AIza)[A-Za-z0-9_-]{16,}"
+
+# Keys of common services, told by their prefix, and long mixed tokens; the tokens are no secrets where many owners have them.
 OWNED = SecretPattern(
     "owned",
-    r"(?:gh[pousr]_|sk_live_|xox[abp]-|AIza)[A-Za-z0-9_-]{16,}"
-    r"|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{0,64}[0-9])(?=[A-Za-z0-9+/]{0,64}[A-Z])(?=[A-Za-z0-9+/]{0,64}[a-z])"
+    SERVICE_KEY + r"|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{0,64}[0-9])(?=[A-Za-z0-9+/]{0,64}[A-Z])(?=[A-Za-z0-9+/]{0,64}[a-z])"
     r"[A-Za-z0-9+/]{32,}",
     0,
     20,
 )
 
-MOST_OWNERS = 1
-MOST_REPOSITORIES = 4
+# A value that more owners hold is an example. Quotes and copies take a live key to a few owners.
+MOST_OWNERS = 9
 
 
 def _found(text: Column, p: SecretPattern) -> Column:
@@ -71,17 +72,20 @@ def _found(text: Column, p: SecretPattern) -> Column:
     )[0]
 
 
-def candidates(docs: DataFrame, id_col: str, text_col: str, owner: Column, repository: Column) -> DataFrame:
-    """A row for each candidate: ``id, owner, repository, kind, at, end, value_hash``; positions in characters."""
+def candidates(docs: DataFrame, id_col: str, text_col: str, owner: Column) -> DataFrame:
+    """A row for each candidate: ``id, owner, order, at, end, service, value_hash``; positions in characters.
+
+    ``service`` tells whether it has the prefix of a known service.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     patterns = (*PATTERNS, OWNED)
     kinds = F.array(
         *(F.struct(F.lit(k).alias("order"), _found(text, p).alias("found")) for k, p in enumerate(patterns))
     )
     rows = (
-        docs.select(F.col(id_col).alias("id"), owner.alias("owner"), repository.alias("repository"), F.explode(kinds).alias("k"))
-        .select("id", "owner", "repository", "k.order", F.posexplode("k.found").alias("n", "x"))
-        .select("id", "owner", "repository", "order", "n", "x.match", "x.gap", F.length("x.match").alias("size"))
+        docs.select(F.col(id_col).alias("id"), owner.alias("owner"), F.explode(kinds).alias("k"))
+        .select("id", "owner", "k.order", F.posexplode("k.found").alias("n", "x"))
+        .select("id", "owner", "order", "n", "x.match", "x.gap", F.length("x.match").alias("size"))
     )
     before = Window.partitionBy("id", "order").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     value = F.col("match")
@@ -91,7 +95,8 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner: Column, repos
     shortest = F.element_at(F.array(*(F.lit(p.shortest) for p in patterns)), F.col("order") + 1)
     ends = rows.withColumns({"end": F.sum(F.col("gap") + F.col("size")).over(before), "value": value})
     return ends.where(F.length("value") >= shortest).select(
-        "id", "owner", "repository", "order", (F.col("end") - F.col("size")).alias("at"), "end",
+        "id", "owner", "order", (F.col("end") - F.col("size")).alias("at"), "end",
+        F.col("match").rlike(f"^{SERVICE_KEY}").alias("service"),
         F.unhex(F.sha2(F.col("value").cast("binary"), 256)).alias("value_hash"),
     )
 
@@ -108,43 +113,33 @@ def _spans(condition: Column) -> Column:
 def scan_secrets(
     docs: DataFrame,
     most_owners: int = MOST_OWNERS,
-    most_repositories: int = MOST_REPOSITORIES,
     owner: Column | None = None,
-    repository: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per document: counts by kind, ``base_sha256`` and ``spans``, then ``n_live`` and ``n_copied``.
 
-    ``spans`` lists every match of ``PATTERNS`` and those tokens of ``OWNED``
-    that at most ``most_owners`` owners and ``most_repositories`` repositories
-    hold. ``n_live`` counts its spans whose value is that rare, ``n_copied``
-    the widely copied ones. Owners default to ``source``, repositories to
-    ``source`` and ``lang``; a null one counts as one more. A null text is
-    empty. Ids name documents: rows that repeat an id share a result.
+    ``spans`` lists every match of ``PATTERNS``, every key with the prefix of a
+    known service, and those other tokens of ``OWNED`` that at most
+    ``most_owners`` owners hold. ``n_live`` counts its spans whose value is
+    that rare, ``n_copied`` the widely copied ones. Owners default to
+    ``source``; a null one counts as one more. A null text is empty. Ids name documents: rows that repeat an id share a result.
     """
     owner = F.col("source") if owner is None else owner
-    repository = F.concat_ws("/", "source", "lang") if repository is None else repository
-    found = saved(candidates(docs, id_col, text_col, owner, repository), "secret_candidates")
-    held = found.select(
-        "value_hash", F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col("repository").cast("string"), F.lit("")).alias("repository"),
-    ).distinct()  # at most one row for each repository of a value, however often it is copied
-    frequency = held.groupBy("value_hash").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
-    )
-    rare = frequency.where(
-        (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
-    ).select("value_hash", F.lit(True).alias("rare"))
+    found = saved(candidates(docs, id_col, text_col, owner), "secret_candidates")
+    # At most one row for each owner of a value, however often it is copied.
+    held = found.select("value_hash", F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner")).distinct()
+    frequency = held.groupBy("value_hash").agg(F.count(F.lit(1)).alias("owners"))
+    rare = frequency.where(F.col("owners") <= most_owners).select("value_hash", F.lit(True).alias("rare"))
     judged = found.join(rare, "value_hash", "left").withColumn("rare", F.coalesce("rare", F.lit(False)))
     base = F.col("order") < len(PATTERNS)
-    listed = base | F.col("rare")
+    listed = base | F.col("service") | F.col("rare")
     per_doc = judged.groupBy("id").agg(
         *(F.count_if(F.col("order") == k).alias(f"n_{p.kind}") for k, p in enumerate(PATTERNS)),
         _spans(base).alias("base"),
         _spans(listed).alias("spans"),
         F.count_if(F.col("rare")).alias("n_live"),
-        F.count_if(base & ~F.col("rare")).alias("n_copied"),
+        F.count_if((base | F.col("service")) & ~F.col("rare")).alias("n_copied"),
     )
     counts = [f"n_{p.kind}" for p in PATTERNS]
     number = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)

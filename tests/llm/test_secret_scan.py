@@ -45,10 +45,26 @@ def test_base_spans_match_python(spark):
         assert set(want) <= set(r.spans.split(",") if r.spans else [])
 
 
-def test_only_tokens_of_a_single_owner_are_added(spark):
-    rows = {r.doc_id: r for r in scan_secrets(documents(spark, [f"use {SHARED}", f"and {SHARED}", f"é {OWN}"])).collect()}
-    assert rows[0].spans == rows[1].spans == ""
-    assert rows[2].spans == f"owned:2:{2 + len(OWN)}" and rows[2].n_live == 1
+def scanned(spark, rows):
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, source string, lang string")
+    return scan_secrets(docs).orderBy("doc_id").collect()
+
+
+def test_service_keys_are_reported_however_many_owners_hold_them(spark):
+    rows = scanned(spark, [(f"use {SHARED}", f"src{n}", "en") for n in range(12)])
+    assert {r.spans for r in rows} == {f"owned:4:{4 + len(SHARED)}"}
+    assert {(r.n_live, r.n_copied) for r in rows} == {(0, 1)}
+
+
+def test_only_tokens_of_many_owners_are_examples(spark):
+    quoted, example, spread = (c + "9aB7" * 9 for c in "xyz")
+    rows = scanned(
+        spark,
+        [(quoted, f"src{n}", "en") for n in range(2)]
+        + [(example, f"src{n}", "en") for n in range(12)]
+        + [(spread, "src0", f"l{n}") for n in range(12)],
+    )
+    assert [r.spans for r in rows] == ["owned:0:37"] * 2 + [""] * 12 + ["owned:0:37"] * 12
 
 
 def test_redaction_removes_spans_and_nothing_else(spark):
