@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import saved
+from cardwatch.llm.common import ROW, numbered, saved
 
 # At most about so many labelled and so many further documents are learned from.
 LABELLED_ROWS = 12_000
@@ -176,6 +176,7 @@ def score(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_F
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_FROM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those the model rejects; rows without id stay."""
-    rejected = score(docs, model, keep_from, id_col, text_col).where(~F.col("kept") & F.col(id_col).isNotNull())
-    return docs.join(rejected.select(id_col), id_col, "left_anti").select(docs.columns)
+    """``docs`` without those the model rejects."""
+    rows = numbered(docs, "quality_rows")
+    rejected = score(rows, model, keep_from, ROW, text_col).where(~F.col("kept"))
+    return rows.join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)

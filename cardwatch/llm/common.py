@@ -32,6 +32,17 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW = "__row"
+
+
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``ROW``, as ids can repeat or be missing.
+
+    The table is written once, so every later read sees the same numbers.
+    """
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), job)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged."""
     only_ascii = F.length(text) == F.octet_length(text)

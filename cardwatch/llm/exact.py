@@ -2,7 +2,7 @@
 
 The history is split into shards by digest. A shard is a minimal perfect hash
 function over its distinct digests and, in the slot of each, the full digest,
-the id of the document that stays and the number of copies. A lookup computes
+the id and row of the document that stays and the number of copies. A lookup computes
 one slot and compares all 32 bytes there, so a digest that the function never
 saw is recognised as new.
 """
@@ -13,15 +13,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import ascii_lower, saved, text_buffers
+from cardwatch.llm.common import ROW, ascii_lower, numbered, saved, text_buffers
 
 # Distinct digests a shard holds on average, and rows that one lookup task takes on average.
 SHARD_ROWS = 20_000
 
-SHARD_SCHEMA = "shard long, n_rows long, level_sizes array<long>, levels binary, digests binary, winners binary, copies binary"
+SHARD_SCHEMA = "shard long, n_rows long, level_sizes array<long>, levels binary, digests binary, winners binary, winner_rows binary, copies binary"
 
 
 def _slots_of(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -72,7 +72,7 @@ def _keys(column: pa.ChunkedArray) -> np.ndarray:
 def _build_shard(rows: pa.Table) -> pa.Table:
     keys = _keys(rows["digest"])
     levels, order = build_levels(keys)
-    winners, copies = (rows[c].to_numpy()[order] for c in ("winner", "copies"))
+    winners, winner_rows, copies = (rows[c].to_numpy()[order] for c in ("winner", "winner_row", "copies"))
     return pa.table(
         {
             "shard": [rows["shard"][0].as_py()],
@@ -81,18 +81,19 @@ def _build_shard(rows: pa.Table) -> pa.Table:
             "levels": [np.packbits(np.concatenate(levels)).tobytes()],
             "digests": [keys[order].tobytes()],
             "winners": [winners.astype(np.int64).tobytes()],
+            "winner_rows": [winner_rows.astype(np.int64).tobytes()],
             "copies": [copies.astype(np.int64).tobytes()],
         },
         schema=pa.schema(
             [("shard", pa.int64()), ("n_rows", pa.int64()), ("level_sizes", pa.list_(pa.int64()))]
-            + [(c, pa.binary()) for c in ("levels", "digests", "winners", "copies")]
+            + [(c, pa.binary()) for c in ("levels", "digests", "winners", "winner_rows", "copies")]
         ),
     )
 
 
 def _look_up(rows: pa.Table, shard: pa.Table) -> pa.Table:
     keys = _keys(rows["digest"]) if rows.num_rows else np.zeros((0, 4), np.uint64)
-    winner, copies = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    winner, winner_row, copies = np.zeros((3, len(keys)), np.int64)
     slots = np.full(len(keys), -1, np.int64)
     if shard.num_rows:
         x = shard.to_pylist()[0]
@@ -100,22 +101,36 @@ def _look_up(rows: pa.Table, shard: pa.Table) -> pa.Table:
         levels = np.split(bits, np.cumsum(x["level_sizes"])[:-1])
         slots = find_slots(keys, levels, np.frombuffer(x["digests"], np.uint64).reshape(-1, 4))
         winner = np.frombuffer(x["winners"], np.int64)[slots]
+        winner_row = np.frombuffer(x["winner_rows"], np.int64)[slots]
         copies = np.frombuffer(x["copies"], np.int64)[slots]
     known = slots >= 0
     return pa.table(
         {
             "id": rows["id"],
+            "row": rows["row"],
             "digest": rows["digest"],
             "keep_id": pa.array(winner, mask=~known),
+            "keep_row": pa.array(winner_row, mask=~known),
             "group_size": pa.array(copies, mask=~known),
         }
     )
 
 
-def digests_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and the SHA-256 of each text with A-Z lower-cased; a null text counts as empty."""
+def digests_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row: Column | None = None) -> DataFrame:
+    """``id``, a number for each row and the SHA-256 of each text with A-Z lower-cased; a null text counts as empty."""
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
+    digests = docs.select(
+        F.col(id_col).cast("long").alias("id"),
+        (F.monotonically_increasing_id() if row is None else row).alias("row"),
+        F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
+    )
+    return saved(digests, "digests")
+
+
+def _groups(digests: DataFrame) -> DataFrame:
+    """For each digest the row that stays, the last one with the largest id, and the number of copies."""
+    groups = digests.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("x"), F.count(F.lit(1)).alias("copies"))
+    return groups.select("digest", F.coalesce("x.id", F.lit(-1)).alias("winner"), F.col("x.row").alias("winner_row"), "copies")
 
 
 def _shard(n: int):
@@ -129,10 +144,7 @@ def build_history(digests: DataFrame) -> tuple[DataFrame, int]:
     third of the corpus reaches its shard as one row a task.
     """
     n_shards = max(1, math.ceil(digests.count() / SHARD_ROWS))
-    distinct = digests.groupBy("digest").agg(
-        F.coalesce(F.max("id"), F.lit(-1)).alias("winner"), F.count(F.lit(1)).alias("copies")
-    )
-    shards = distinct.withColumn("shard", _shard(n_shards)).groupBy("shard").applyInArrow(_build_shard, SHARD_SCHEMA)
+    shards = _groups(digests).withColumn("shard", _shard(n_shards)).groupBy("shard").applyInArrow(_build_shard, SHARD_SCHEMA)
     return saved(shards, "digest_history"), n_shards
 
 
@@ -140,7 +152,7 @@ def look_up(digests: DataFrame, history: DataFrame, n_shards: int) -> DataFrame:
     """Each row with the document that stays and its group's size; both null for digests the history lacks.
 
     Rows go to their digest's shard. A shard with many rows is copied to as
-    many tasks as they need, each taking a share by id. The broadcast table
+    many tasks as they need, each taking a share by row number. The broadcast table
     holds one small row per ``SHARD_ROWS`` documents.
     """
     tasks = F.greatest(F.lit(1), F.ceil(F.col("n_rows") / (2 * SHARD_ROWS))).cast("long")
@@ -148,13 +160,13 @@ def look_up(digests: DataFrame, history: DataFrame, n_shards: int) -> DataFrame:
     rows = (
         digests.withColumn("shard", _shard(n_shards))
         .join(F.broadcast(sizes), "shard", "left")
-        .select("id", "digest", "shard", F.pmod(F.xxhash64("id"), F.coalesce("tasks", F.lit(1))).alias("part"))
+        .select("id", "row", "digest", "shard", F.pmod(F.xxhash64("row"), F.coalesce("tasks", F.lit(1))).alias("part"))
     )
     tables = history.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)))
     return (
         rows.groupBy("shard", "part")
         .cogroup(tables.groupBy("shard", "part"))
-        .applyInArrow(_look_up, "id long, digest binary, keep_id long, group_size long")
+        .applyInArrow(_look_up, "id long, row long, digest binary, keep_id long, keep_row long, group_size long")
     )
 
 
@@ -166,32 +178,32 @@ def exact_duplicates(
     Texts are equal when identical after lower-casing A-Z; the largest id of a
     group stays. Without ``history`` the corpus is its own history. With one
     (documents kept earlier), texts found there are repeats of it, and new
-    texts are grouped among themselves. A null text counts as empty; a row
-    without id never stays unless its group has no id at all, where
-    ``keep_id`` is -1 and no row is dropped; an empty table gives no rows.
+    texts are grouped among themselves. A null text counts as empty. One row
+    of each group stays, also where ids repeat; a row without id stays only if
+    its group has no id at all, where ``keep_id`` is -1. An empty table gives no
+    rows.
     """
-    digests = digests_of(docs, id_col, text_col)
-    shards, n = build_history(digests if history is None else digests_of(history, id_col, text_col))
+    found = _judged(digests_of(docs, id_col, text_col), None if history is None else digests_of(history, id_col, text_col))
+    return found.select(
+        F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def _judged(digests: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The digests' rows with their groups and whether they stay."""
+    shards, n = build_history(digests if history is None else history)
     found = look_up(digests, shards, n)
     if history is not None:
         found = saved(found, "digest_lookup")
-        new = found.where(F.col("keep_id").isNull()).select("id", "digest")
-        groups = new.groupBy("digest").agg(
-            F.coalesce(F.max("id"), F.lit(-1)).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-        )
-        found = found.where(F.col("keep_id").isNotNull()).unionByName(
-            new.join(groups, "digest").select("id", "digest", "keep_id", "group_size")
-        )
-    return found.select(
-        F.col("id").alias(id_col),
-        "keep_id",
-        "group_size",
-        (F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)) | (F.col("keep_id") == -1)).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+        new = found.where(F.col("keep_id").isNull()).select("id", "row", "digest")
+        groups = _groups(new).toDF("digest", "keep_id", "keep_row", "group_size")
+        repeats = found.where(F.col("keep_id").isNotNull()).withColumn("keep_row", F.lit(None).cast("long"))
+        found = repeats.unionByName(new.join(groups, "digest"))
+    return found.withColumn("kept", F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the repeats; every column and every other row is unchanged."""
-    repeats = exact_duplicates(docs, None, id_col, text_col).where(~F.col("kept") & F.col(id_col).isNotNull())
-    return docs.join(repeats.select(id_col), id_col, "left_anti").select(docs.columns)
+    rows = numbered(docs, "exact_rows")
+    repeats = _judged(digests_of(rows, id_col, text_col, F.col(ROW))).where(~F.col("kept"))
+    return rows.join(repeats.select(F.col("row").alias(ROW)), ROW, "left_anti").select(docs.columns)

@@ -106,9 +106,8 @@ def remove_repeated_passages(
 
     A word goes if a window of ``window`` words over it also starts anywhere
     else in the corpus, the same document included; every copy goes.
-    ``with_text`` adds the kept text. A null text has no words. Ids name
-    documents and must be unique; a row without id is returned whole, and its
-    text isn't compared. An empty table gives no rows.
+    ``with_text`` adds the kept text. A null text has no words. Ids may
+    repeat or be missing: each row is a document. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     gram = min(ANCHOR_WORDS, window)

@@ -314,17 +314,19 @@ def remove_repeats(
                     ]
                     rows.append((int(b - a), int((last - first).sum()), len(first), joiner.join(kept)))
                 n, removed, spans, kept = zip(*rows, strict=True)
-                columns = [part.column("id"), pa.array(n), pa.array(removed), pa.array(spans),
+                columns = [part.column("doc"), pa.array(n), pa.array(removed), pa.array(spans),
                            pa.array([hashlib.sha256(x).hexdigest() for x in kept])]
                 names = ["id", "n", "n_removed", "n_spans", "kept_sha256"]
                 yield pa.RecordBatch.from_arrays(
                     columns + [pa.array(kept, pa.binary())] * with_text, names=names + ["kept"] * with_text
                 )
 
-    ranges = repeated_ranges(docs.where(F.col("id").isNotNull()), tokenize, length, gram, search, job)
+    # Ids can repeat or be missing, so the work goes by a number for each row.
+    rows = saved(docs.select(F.col("id").alias("doc"), "text", F.monotonically_increasing_id().alias("id")), job)
+    ranges = repeated_ranges(rows, tokenize, length, gram, search, job)
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return docs.select("id", "text").join(ranges, "id", "left").mapInArrow(cut, schema)
+    return rows.join(ranges, "id", "left").mapInArrow(cut, schema)
 
 
 def _join(memory: bytes, tokens: Tokens, first: int, last: int, joiner: bytes) -> bytes:

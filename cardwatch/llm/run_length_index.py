@@ -99,8 +99,8 @@ def remove_repeated_bytes(
     A byte goes if a string of ``window`` bytes over it also starts anywhere
     else in the corpus, the same document included; every copy goes.
     ``with_text`` adds the remaining bytes, which may break a character. A null
-    text is empty. Ids name documents and must be unique; a row without id is
-    returned whole, and its text isn't compared. An empty table gives no rows.
+    text is empty. Ids may repeat or be missing: each row
+    is a document. An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     gram = min(ANCHOR_BYTES, window)

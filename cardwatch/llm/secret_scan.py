@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardwatch.llm.common import saved
+from cardwatch.llm.common import ROW, numbered, saved
 
 
 class SecretPattern(NamedTuple):
@@ -123,10 +123,22 @@ def scan_secrets(
     known service, and those other tokens of ``OWNED`` that at most
     ``most_owners`` owners hold. ``n_live`` counts its spans whose value is
     that rare, ``n_copied`` the widely copied ones. Owners default to
-    ``source``; a null one counts as one more. A null text is empty. Ids name documents: rows that repeat an id share a result.
+    ``source``; a null one counts as one more. A null text is empty. Each row
+    has a result of its own, also where ids repeat or are missing.
     """
+    return _scan(numbered(docs, "secret_rows"), most_owners, owner, id_col, text_col).drop(ROW)
+
+
+def _scan(
+    rows: DataFrame,
+    most_owners: int = MOST_OWNERS,
+    owner: Column | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``scan_secrets`` over numbered rows, with their numbers."""
     owner = F.col("source") if owner is None else owner
-    found = saved(candidates(docs, id_col, text_col, owner), "secret_candidates")
+    found = saved(candidates(rows, ROW, text_col, owner), "secret_candidates")
     # At most one row for each owner of a value, however often it is copied.
     held = found.select("value_hash", F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner")).distinct()
     frequency = held.groupBy("value_hash").agg(F.count(F.lit(1)).alias("owners"))
@@ -143,9 +155,10 @@ def scan_secrets(
     )
     counts = [f"n_{p.kind}" for p in PATTERNS]
     number = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
-    ids = docs.select(F.col(id_col).alias("id"))
+    ids = rows.select(F.col(ROW).alias("id"), F.col(id_col).alias("doc"))
     return ids.join(per_doc, "id", "left").select(
-        F.col("id").alias(id_col),
+        F.col("id").alias(ROW),
+        F.col("doc").alias(id_col),
         *map(number, counts),
         F.sha2(F.coalesce("base", F.lit("")).cast("binary"), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"),
@@ -162,11 +175,12 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Overlapping spans are replaced together. A text without spans, null
     included, is unchanged.
     """
-    scanned = scan_secrets(docs, id_col=id_col, text_col=text_col, **options).where(F.col("spans") != "")
+    rows = numbered(docs, "secret_rows")
+    scanned = _scan(rows, id_col=id_col, text_col=text_col, **options).where(F.col("spans") != "")
     spans = F.transform(
         F.split("spans", ","), lambda s: F.transform(F.slice(F.split(s, ":"), 2, 2), lambda x: x.cast("int"))
     )
-    found = scanned.select(id_col, spans.alias("__spans")).dropDuplicates([id_col])
+    found = scanned.select(ROW, spans.alias("__spans"))
 
     def cut(acc: Column, span: Column) -> Column:
         start, end = span[0], span[1]
@@ -181,5 +195,5 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         cut,
         lambda acc: F.concat(acc["text"], F.substring(F.col(text_col), acc["at"] + 1, F.length(F.col(text_col)))),
     )
-    joined = docs.join(found, id_col, "left")
+    joined = rows.join(found, ROW, "left")
     return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(whole)).select(docs.columns)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import saved, text_buffers, text_slices
+from cardwatch.llm.common import ROW, numbered, saved, text_buffers, text_slices
 from cardwatch.llm.components import components
 
 HASH_SEED = 42
@@ -60,11 +60,16 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> D
                 raw, cuts = raw.tobytes(), offsets.tolist()
                 prints = [fingerprint(raw[a:b], shingle) for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(np.array(prints, np.uint64).view(np.int64))], names=["id", "print"]
+                    [part.column("id"), part.column("row"), pa.array(np.array(prints, np.uint64).view(np.int64))],
+                    names=["id", "row", "print"],
                 )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "id long, print long")
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"),
+        (F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()).alias("row"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    )
+    return rows.mapInArrow(run, "id long, row long, print long")
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -194,23 +199,28 @@ def near_duplicates(
     other. Documents with equal fingerprints are compared once. Rows without
     id take part with the component's least id, or null if it has none.
     """
+    return _classes(docs, shingle, radius, id_col, text_col).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("least.id").alias("component_id")
+    )
+
+
+def _classes(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """``print, id, row`` of each document and, as ``least``, those of its component's least id; no id counts as the largest."""
     rows = saved(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = rows.groupBy("print").agg(F.min("id").alias("least"))
+    distinct = rows.groupBy("print").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("least"))
     found = components(near_links(distinct.select("print"), radius))
     labelled = distinct.join(found, distinct["print"] == found["node"], "left").select(
         "print", "least", F.coalesce("component", "print").alias("component")
     )
-    heads = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = labelled.join(heads, "component").select("print", "component_id")
-    return rows.join(classes, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    heads = labelled.groupBy("component").agg(F.min("least").alias("first"))
+    classes = labelled.join(heads, "component").select("print", F.col("first").alias("least"))
+    return rows.join(classes, "print")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each component, the one with the least id; rows without id stay."""
-    found = near_duplicates(docs, shingle, radius, id_col, text_col)
-    others = found.where(F.col(id_col) != F.col("component_id"))
-    return docs.join(others.select(id_col), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one document of each component, the one with the least id; a row without id stays if no other has one."""
+    rows = numbered(docs, "simhash_rows")
+    others = _classes(rows, shingle, radius, id_col, text_col).where(F.col("row") != F.col("least.row"))
+    return rows.join(others.select(F.col("row").alias(ROW)), ROW, "left_anti").select(docs.columns)

@@ -52,3 +52,8 @@ def test_every_slot_is_taken_once_and_strangers_are_recognised():
     levels, order = exact.build_levels(keys[:4000])
     slots = exact.find_slots(keys, levels, keys[:4000][order])
     assert sorted(slots[:4000]) == list(range(4000)) and (slots[4000:] == -1).all()
+
+
+def test_one_of_the_repeated_rows_stays_with_or_without_id(spark):
+    docs = documents(spark, ["a", "a", "b", "b", "c"]).selectExpr("IF(doc_id < 2, 7, NULL) AS doc_id", "text")
+    assert sorted(r.text for r in exact.drop_exact_duplicates(docs).collect()) == ["a", "b", "c"]

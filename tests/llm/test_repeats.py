@@ -87,3 +87,10 @@ def test_empty_table_and_kept_text(spark):
     assert run_length_index.remove_repeated_bytes(docs.where("false")).count() == 0
     without_id = docs.selectExpr("CAST(NULL AS long) AS doc_id", "text")
     assert run_length_index.remove_repeated_bytes(without_id).count() == 2
+
+
+def test_rows_without_id_are_compared(spark):
+    passage = " ".join(f"w{n}" for n in range(40))
+    docs = documents(spark, [passage + " x", "y " + passage, "z"]).selectExpr("nullif(doc_id, 0) AS doc_id", "text")
+    rows = fm_index.remove_repeated_passages(docs, with_text=True).collect()
+    assert sorted(r.kept_text for r in rows) == ["x", "y", "z"]

@@ -76,6 +76,12 @@ def test_redaction_removes_spans_and_nothing_else(spark):
     assert scan_secrets(docs.where("false")).count() == redact_secrets(docs.where("false")).count() == 0
 
 
+def test_repeated_rows_and_rows_without_id_are_redacted(spark):
+    text = "a token=abcdef123 b token=ghijkl456 c"
+    docs = documents(spark, [text] * 4).selectExpr("IF(doc_id < 2, 7, NULL) AS doc_id", "text", "source")
+    assert [r.text for r in redact_secrets(docs).collect()] == ["a [secret] b [secret] c"] * 4
+
+
 def test_no_python_in_the_plan(spark):
     plan = scan_secrets(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

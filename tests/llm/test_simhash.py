@@ -74,3 +74,9 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, ["a"]).where("false")).count() == 0
+
+
+def test_one_of_the_repeated_rows_stays_with_or_without_id(spark):
+    texts = ["one two three four"] * 2 + ["five six seven eight"] * 2
+    docs = documents(spark, texts).selectExpr("IF(doc_id < 2, 7, NULL) AS doc_id", "text")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(set(texts))
