@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.repeats import Tokens, remove_repeats, word_tokens
+from cardwatch.llm.repeats import remove_repeats
+from cardwatch.llm.tokens import Tokens, word_tokens
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 6

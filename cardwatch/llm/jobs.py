@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import bpe, classifier, exact, fm_index, packing, quality_rules, run_length_index, secret_scan, simhash, urls
+from cardwatch.llm import (
+    bpe, classifier, collocations, exact, fm_index, packing, positional_index, quality_rules, run_length_index, secret_scan,
+    simhash, source_divergence, urls,
+)
 from cardwatch.llm.common import read_documents
 
 
@@ -61,3 +64,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of each document as scored by a classifier trained on the labelled ones."""
     docs = read_documents(spark, tables_dir)
     return classifier.score(docs, classifier.train(docs, read_labels(spark, tables_dir)))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words meet far more often than chance would have it."""
+    return collocations.collocations(read_documents(spark, tables_dir))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents contain passages of benchmark items, and how many of their words."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return positional_index.contamination(read_documents(spark, tables_dir), items)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms that mark each of them."""
+    return source_divergence.source_divergence(read_documents(spark, tables_dir))

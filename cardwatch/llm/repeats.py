@@ -24,7 +24,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,70 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.common import saved, text_buffers, text_slices
+from cardwatch.llm.tokens import Tokens, gram_hashes
 
 # Bytes of text in an index shard, on average, and distinct segments of an anchor that one shard takes.
 SHARD_BYTES = 1_500_000
 MOST_SEGMENTS = 4000
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-
-
-class _Powers:
-    """Powers of a number modulo 2**64, kept between calls."""
-
-    def __init__(self, base: np.uint64):
-        self.base, self.values = base, np.ones(1, np.uint64)
-
-    def __call__(self, n: int) -> np.ndarray:
-        if n > len(self.values):
-            self.values = np.full(2 * n, self.base, np.uint64)
-            self.values[0] = 1
-            np.multiply.accumulate(self.values, out=self.values)
-        return self.values[:n]
-
-
-_up, _down = _Powers(BASE), _Powers(INVERSE)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _running_hash(values: np.ndarray) -> np.ndarray:
-    """Prefix sums of ``values[i] * BASE**i``; the difference of two of them, shifted down, hashes what lies between."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _up(len(values)), out=sums[1:])
-    return sums
-
-
-class Tokens(NamedTuple):
-    """Tokens of several documents: a value for each, where it lies in the bytes, and each document's first one."""
-
-    values: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    bounds: np.ndarray
-
-
-def byte_tokens(raw: np.ndarray, offsets: np.ndarray) -> Tokens:
-    starts = np.arange(len(raw))
-    return Tokens(raw.astype(np.uint64) + np.uint64(1), starts, starts + 1, offsets)
-
-
-def word_tokens(raw: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Words between white space; a word's value is a hash of its bytes."""
-    inside = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
-    first = np.zeros(len(raw) + 1, bool)
-    first[offsets] = True
-    before = np.concatenate([[False], inside[:-1]]) & ~first[:-1]
-    after = np.concatenate([inside[1:], [False]]) & ~first[1:]
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    sums = _running_hash(raw.astype(np.uint64) + np.uint64(1))
-    values = _mixed((sums[ends] - sums[starts]) * _down(len(raw) + 1)[starts])
-    return Tokens(values, starts, ends, np.searchsorted(starts, offsets))
-
 
 def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` consecutive values, from running minima in blocks of that width."""
@@ -117,8 +58,7 @@ def segments(tokens: Tokens, length: int, gram: int) -> tuple[np.ndarray, ...]:
     n = len(tokens.values)
     if n < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
-    sums = _running_hash(tokens.values)
-    hashes = _mixed((sums[gram:] - sums[:-gram]) * _down(n)[: n - gram + 1])
+    hashes = gram_hashes(tokens.values, gram)
     anchor = _least_in_windows(hashes, length - gram + 1)
     doc = np.repeat(np.arange(len(tokens.bounds) - 1), np.diff(tokens.bounds))
     whole = doc[: len(anchor)] == doc[length - 1 :]

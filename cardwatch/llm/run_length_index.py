@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.repeats import Tokens, byte_tokens, remove_repeats
+from cardwatch.llm.repeats import remove_repeats
+from cardwatch.llm.tokens import Tokens, byte_tokens
 
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 32
