@@ -1,29 +1,27 @@
-"""One lake that the archive stream, backfills and compaction write side by side.
+"""One lake that the archive stream and backfills write side by side: plain Parquet, partitioned.
 
 Layout: ``<lake>/unit=<name>/ingest_hour=yyyy-MM-dd--HH/part-*.parquet``. A
-unit is what one writer wrote in one go: a micro-batch of a stream, a backfill,
-a compaction. A replayed micro-batch replaces its own unit and nothing else.
+unit is what one writer wrote in one go: a micro-batch of a stream or a
+backfill. A repeated micro-batch replaces its own unit and nothing else.
 
-A compaction writes the rows of its hours to a unit of its own, which readers
-ignore until a small record names it and the units it stands for. The record
-appears in one step, so a reader sees the old files or the new ones. Replaced
-files stay on disk until someone removes them.
+Compaction is a job between two runs of the writers. It writes the lake to a
+new folder, which readers and writers are then given. Readers of the old folder
+see it unchanged for as long as it is kept.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schema as S
 
 UNIT = "unit"
-COMPACTED = "compact-"
+COMPACTED = "compacted"
+BATCH_UNIT = r"^(.*)\.\d{12}$"
 
 STORED = T.StructType(
     [T.StructField(S.SOURCE_PARTITION, T.IntegerType()), T.StructField(S.SOURCE_OFFSET, T.LongType())]
@@ -31,6 +29,14 @@ STORED = T.StructType(
     + [T.StructField(S.LABEL, T.IntegerType()), T.StructField(UNIT, T.StringType()), T.StructField(S.INGEST_HOUR, T.StringType())]
 )
 
+# Bytes of a stored row before encoding and compression: two positions, 30 doubles and a label.
+ROW_BYTES = 4 + 8 + 8 * len(S.NUMERIC_FIELDS) + 4
+
+
+def rows_within(file_bytes: int) -> int:
+    """How many rows a file may have so that its data never exceed ``file_bytes``, however badly they compress."""
+    return max(1, file_bytes // ROW_BYTES)
+
 
 def write_unit(
     rows: DataFrame, lake: str, unit: str, replace: bool = False, max_records_per_file: int | None = None
@@ -47,56 +53,31 @@ def write_unit(
     writer.partitionBy(S.INGEST_HOUR).parquet(f"{lake}/{UNIT}={unit}")
 
 
-def _compactions(spark: SparkSession, lake: str) -> list:
-    """The records of past compactions: ``unit``, the ``hours`` it holds and the units it ``replaces`` there."""
-    try:
-        found = spark.read.schema(f"{UNIT} string, hours array<string>, replaces array<string>").json(f"{lake}/_compactions/*")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return found.collect()
-
-
-def _visible(records: list) -> Column:
-    shown = ~F.col(UNIT).startswith(COMPACTED) | F.col(UNIT).isin([r[UNIT] for r in records])
-    for r in records:
-        shown = shown & ~(F.col(UNIT).isin(r["replaces"]) & F.col(S.INGEST_HOUR).isin(r["hours"]))
-    return shown
-
-
 def read_units(spark: SparkSession, lake: str) -> DataFrame:
-    """All rows of the lake, each once, with the ``unit`` they are stored in; filters on the hour prune folders."""
-    stored = spark.read.schema(STORED).option("basePath", lake).parquet(lake)
-    return stored.where(_visible(_compactions(spark, lake)))
+    """All rows of the lake with the ``unit`` they are stored in; filters on the hour prune folders."""
+    return spark.read.schema(STORED).option("basePath", lake).parquet(lake)
 
 
 def compact(
-    spark: SparkSession, lake: str, hours: Iterable[str] | None = None, max_records_per_file: int | None = None
-) -> list[str]:
-    """Rewrite the chosen hours (default: all) into few large files; returns the hours rewritten.
+    spark: SparkSession, lake: str, target: str, hours: Iterable[str] | None = None, max_records_per_file: int | None = None
+) -> None:
+    """Write the lake anew to the folder ``target``, the chosen hours (default: all) in few large files.
 
-    The newest micro-batch of each stream is left alone, since the stream may
-    still repeat it. Every row and column stays as it is.
+    Every row and column stays as it is. The newest micro-batch of each stream
+    stays a unit of its own, since the stream may still repeat it.
     """
     rows = read_units(spark, lake)
+    writer = F.regexp_extract(UNIT, BATCH_UNIT, 1)
+    newest = rows.select(UNIT).distinct().where(writer != "").groupBy(writer.alias("writer")).agg(F.max(UNIT).alias("newest"))
+    rows = rows.join(newest.select("newest"), F.col(UNIT) == F.col("newest"), "left")
+    chosen = F.col("newest").isNull()
     if hours is not None:
-        rows = rows.where(F.col(S.INGEST_HOUR).isin(sorted(set(hours))))
-    places = rows.select(UNIT, S.INGEST_HOUR).distinct().collect()
-    newest: dict[str, str] = {}
-    for unit in {r[0] for r in read_units(spark, lake).select(UNIT).distinct().collect()}:
-        writer, dot, _ = unit.rpartition(".")
-        if dot:
-            newest[writer] = max(unit, newest.get(writer, ""))
-    places = [r for r in places if r[0] not in newest.values()]
-    if not places:
-        return []
-    units, found = sorted({r[0] for r in places}), sorted({r[1] for r in places})
-    name = COMPACTED + uuid.uuid4().hex
-    write_unit(rows.where(F.col(UNIT).isin(units)), lake, name, max_records_per_file=max_records_per_file)
-    record = spark.createDataFrame([(name, found, units)], f"{UNIT} string, hours array<string>, replaces array<string>")
-    record.coalesce(1).write.json(f"{lake}/_compactions/{name}")
-    return found
+        chosen = chosen & F.col(S.INGEST_HOUR).isin(sorted(set(hours)))
+    rows = rows.withColumn(UNIT, F.when(chosen, COMPACTED).otherwise(F.col(UNIT))).drop("newest")
+    writer = rows.hint("rebalance", UNIT, S.INGEST_HOUR).write
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.partitionBy(UNIT, S.INGEST_HOUR).parquet(target)
 
 
 def batch_unit(writer: str, batch_id: int) -> str:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -114,18 +115,48 @@ class TrainResult:
     scored: DataFrame
 
 
-def _save(model: PipelineModel, path: str | None, training_rows: int) -> None:
-    """Save a model to a new folder, with the number of rows it was trained on beside its stages."""
-    if path:
-        model.save(path)
-        count = SparkSession.active().range(1).select(F.lit(training_rows).cast("bigint").alias("training_rows"))
-        count.write.parquet(f"{path}/training_rows")
-        log.info("saved model to %s", path)
+def save_model(model: PipelineModel, path: str, training_rows: int) -> None:
+    """Save a model as the newest version under ``path``, with the number of rows it was trained on.
+
+    It takes the place of the version before once it is complete. Jobs that
+    still read the older one are not disturbed.
+    """
+    spark = SparkSession.active()
+    version = (_newest(spark, path) or (0, 0))[0] + 1
+    folder = f"{path}/version={version}"
+    model.save(f"{folder}/model")
+    # Written last: a version counts from then on.
+    spark.range(1).select(F.lit(training_rows).cast("bigint").alias("training_rows")).write.parquet(f"{folder}/training_rows")
+    log.info("saved version %d of the model to %s", version, path)
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The newest complete version under ``path`` and its number of training rows."""
+    try:
+        saved = spark.read.schema("training_rows bigint").parquet(f"{path}/version=*/training_rows")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    version = F.regexp_extract(F.col("_metadata.file_path"), r"/version=(\d+)/training_rows/", 1).cast("int")
+    row = saved.select(version.alias("version"), "training_rows").orderBy(F.desc("version")).first()
+    return row and (row.version, row.training_rows)
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest model saved under ``path``."""
+    newest = _newest(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no model was saved under {path}")
+    return PipelineModel.load(f"{path}/version={newest[0]}/model")
 
 
 def saved_training_rows(spark: SparkSession, path: str) -> int:
-    """The number of rows that the model saved at ``path`` was trained on."""
-    return spark.read.parquet(f"{path}/training_rows").first().training_rows
+    """The number of rows that the newest model saved under ``path`` was trained on."""
+    newest = _newest(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no model was saved under {path}")
+    return newest[1]
 
 
 def _prepare(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -144,7 +175,8 @@ def train_full(
         model = unit_variance_pipeline(features, preset).fit(rows)
     finally:
         rows.unpersist()
-    _save(model, model_path, n)
+    if model_path:
+        save_model(model, model_path, n)
     scored = with_scores(model, _prepare(df, features, label), [*features, label])
     return TrainResult(model, model_path, n, scored)
 
@@ -167,7 +199,8 @@ def train_sampled(
         model = zscore_pipeline(scaler, preset).fit(sample)
     finally:
         sample.unpersist()
-    _save(model, model_path, n)
+    if model_path:
+        save_model(model, model_path, n)
     scored = with_scores(model, marked, [*features, label, "in_sample"])
     return TrainResult(model, model_path, n, scored)
 
@@ -175,8 +208,8 @@ def train_sampled(
 def model_roundtrip(df: DataFrame, model_path: str, features: Sequence[str] = S.FEATURES, label: str = S.LABEL) -> DataFrame:
     """Train the full preset, save it, save it again over itself, load it, and score every training row with both."""
     result = train_full(df, model_path, features, label)
-    result.model.write().overwrite().save(model_path)
-    loaded = PipelineModel.load(model_path)
+    save_model(result.model, model_path, result.training_rows)
+    loaded = load_model(df.sparkSession, model_path)
     rows = _prepare(df, features, label)
     first = result.model.transform(rows)
     prob = vector_to_array(F.col("probability")).getItem(1)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schema as S
 from cardwatch.operators import lake as L
 from cardwatch.operators.publish import history_messages, write_messages_text
-from cardwatch.operators.training import train_full
+from cardwatch.operators.training import load_model, train_full
 from cardwatch.session import Workspace
 from cardwatch.sources.tables import HISTORY, LAKE, read_table
 
@@ -35,7 +34,7 @@ def object_store_io(spark: SparkSession, tables_dir: str, store: str | None = No
     lake = read_table(spark, tables_dir, LAKE).select(*L.LAKE_COLUMNS)
     lake.hint("rebalance", S.INGEST_HOUR).write.partitionBy(S.INGEST_HOUR).parquet(f"{store}/lake")
     fitted = train_full(spark.read.parquet(f"{store}/history"), f"{store}/model").model
-    loaded = PipelineModel.load(f"{store}/model")
+    loaded = load_model(spark, f"{store}/model")
     counts = [
         ("txn_history", history.count(), spark.read.parquet(f"{store}/history").count()),
         ("lake_archive", lake.count(), spark.read.parquet(f"{store}/lake").count()),

@@ -8,7 +8,6 @@ checkpoint and adds nothing for messages it has already processed.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +16,9 @@ from cardwatch import schema as S
 from cardwatch.operators.forest import FrozenForest, load_forest
 from cardwatch.operators.lake import LAKE_COLUMNS
 from cardwatch.operators.lake_store import read_units
+from cardwatch.operators.training import load_model, train_full
 from cardwatch.session import Workspace
-from cardwatch.sources.tables import ALERTS, FOREST_NODES, MESSAGES, SCALER_STATS, read_table
+from cardwatch.sources.tables import ALERTS, FOREST_NODES, HISTORY, MESSAGES, SCALER_STATS, read_messages, read_table
 from cardwatch.streaming import jobs
 from cardwatch.streaming.sources import captured_topic, kafka_topic
 
@@ -46,22 +46,28 @@ def detect_by_amount(spark: SparkSession, bootstrap_servers: str, checkpoint: st
 def detect_by_model(spark: SparkSession, bootstrap_servers: str, checkpoint: str, model_path: str,
                     source: str = "transactions", target: str = "fraud_alerts") -> StreamingQuery:
     """Run a saved forest from one Kafka topic to another until stopped; ``checkpoint`` keeps its progress."""
-    model = PipelineModel.load(model_path)
+    model = load_model(spark, model_path)
     alerts = jobs.pipeline_model_alerts(kafka_topic(spark, bootstrap_servers, source), model)
     return jobs.publish_alerts(alerts, bootstrap_servers, checkpoint, target)
 
 
+def _detect(spark: SparkSession, alerts: DataFrame, ws: Workspace) -> DataFrame:
+    """Run a detector to the end: bodies go to its channel; returns its log, the alerts with their positions."""
+    jobs.finish(jobs.start_channel_writer(alerts, ws.path("channel"), "detector", ws.path("checkpoint"), ONCE, ws.path("log")))
+    return spark.read.schema(alerts.schema).parquet(ws.path("log")).select(alerts.columns)
+
+
 def rule_alert_stream(spark: SparkSession, tables_dir: str, threshold: float = S.AMOUNT_THRESHOLD,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     ws = Workspace(spark, "rule_alert_stream")
     src = captured_topic(spark, tables_dir, MESSAGES, max_files_per_trigger)
-    return _run(spark, jobs.rule_alerts(src, threshold), ws, "alerts")
+    return _detect(spark, jobs.rule_alerts(src, threshold), ws)
 
 
 def model_alert_stream(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100") -> DataFrame:
     forest = _forest(spark, tables_dir, model_id)
     ws = Workspace(spark, "model_alert_stream")
-    return _run(spark, jobs.model_alerts(captured_topic(spark, tables_dir, MESSAGES), forest), ws, "alerts")
+    return _detect(spark, jobs.model_alerts(captured_topic(spark, tables_dir, MESSAGES), forest), ws)
 
 
 def message_scores_stream(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100") -> DataFrame:
@@ -89,10 +95,10 @@ def alert_reader_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, jobs.alert_records(captured_topic(spark, tables_dir, ALERTS)), ws, "alerts")
 
 
-def _archive(spark: SparkSession, tables_dir: str, ws: Workspace, max_records_per_file: int | None = None):
+def _archive(spark: SparkSession, tables_dir: str, ws: Workspace, max_file_bytes: int = jobs.MAX_FILE_BYTES) -> None:
     src = captured_topic(spark, tables_dir, MESSAGES)
     jobs.finish(jobs.start_archive(
-        src, ws.path("lake"), ws.path("rejects"), ws.path("checkpoints", "archive"), ONCE, max_records_per_file
+        src, ws.path("lake"), ws.path("rejects"), ws.path("checkpoints", "archive"), ONCE, max_file_bytes
     ))
 
 
@@ -105,11 +111,12 @@ def lake_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def lake_file_sizing(spark: SparkSession, tables_dir: str, max_records_per_file: int = 4_000_000) -> DataFrame:
-    """Archive with a row cap per file (and one set of files per trigger); returns rows per written file."""
+def lake_file_sizing(spark: SparkSession, tables_dir: str, max_file_bytes: int = jobs.MAX_FILE_BYTES) -> DataFrame:
+    """Archive with a limit on the size of files; returns the ``rows`` and ``bytes`` of each written file."""
     ws = Workspace(spark, "lake_file_sizing")
-    _archive(spark, tables_dir, ws, max_records_per_file)
-    return read_units(spark, ws.path("lake")).groupBy(S.INGEST_HOUR, F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    _archive(spark, tables_dir, ws, max_file_bytes)
+    files = read_units(spark, ws.path("lake")).select(S.INGEST_HOUR, "_metadata.file_path", "_metadata.file_size")
+    return files.groupBy(S.INGEST_HOUR, F.col("file_path").alias("file"), F.col("file_size").alias("bytes")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def detection_fanout(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100",
@@ -176,12 +183,29 @@ def trained_model_alert_stream(spark: SparkSession, tables_dir: str, model_path:
     The detector loads the saved ``PipelineModel`` once before its stream
     starts, as a deployment would after either trainer has run.
     """
-    from cardwatch.operators import training as TR
-    from cardwatch.sources.tables import HISTORY
-
     ws = Workspace(spark, "trained_model_alert_stream")
     model_path = model_path or ws.path("model")
-    TR.train_full(read_table(spark, tables_dir, HISTORY), model_path)
-    model = PipelineModel.load(model_path)
+    train_full(read_table(spark, tables_dir, HISTORY), model_path)
+    model = load_model(spark, model_path)
     alerts = jobs.pipeline_model_alerts(captured_topic(spark, tables_dir, MESSAGES), model)
-    return _run(spark, alerts, ws, "alerts")
+    return _detect(spark, alerts, ws)
+
+
+def alert_source_trace(spark: SparkSession, tables_dir: str, model_id: str = "sampled_100",
+                       threshold: float = S.AMOUNT_THRESHOLD, work_dir: str | None = None) -> DataFrame:
+    """Run both detectors from topic to channel, then find the messages that each alert on the channel tells of.
+
+    The channel has alert bodies only, so alerts are matched by content. Run
+    again with the same ``work_dir``, the detectors go on where they stopped.
+    """
+    forest = _forest(spark, tables_dir, model_id)
+    work_dir = work_dir or Workspace(spark, "alert_source_trace").path("detectors")
+    found = {
+        "rule": jobs.rule_alerts(captured_topic(spark, tables_dir, MESSAGES), threshold),
+        "model": jobs.model_alerts(captured_topic(spark, tables_dir, MESSAGES), forest),
+    }
+    jobs.finish(*[
+        jobs.start_channel_writer(alerts, f"{work_dir}/channel", name, f"{work_dir}/progress/{name}", ONCE) for name, alerts in found.items()
+    ])
+    channel = jobs.read_channel(spark, f"{work_dir}/channel")
+    return jobs.alert_sources(read_messages(spark, tables_dir), channel)

@@ -12,15 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schema as S
 from cardwatch.functions import json_read as J
+from cardwatch.functions.text import trim_json_space
 from cardwatch.operators import messages as M
 from cardwatch.operators.forest import PREDICTION, PROBABILITY, FrozenForest
-from cardwatch.operators.lake_store import batch_unit, write_unit
+from cardwatch.operators.lake_store import batch_unit, rows_within, write_unit
 from cardwatch.operators.rules import amount_alerts, message_rule_alerts
 from cardwatch.operators.topics import hour_of
 
-# Default cadence: the rule detectors save progress every 5 s, the archive every 60 s.
+# The detectors save their progress every 5 s.
 RULE_TRIGGER = {"processingTime": "5 seconds"}
-ARCHIVE_TRIGGER = {"processingTime": "60 seconds"}
+
+# The archive starts new files at this size and after this time.
+MAX_FILE_BYTES = 1 << 30
+MAX_FILE_AGE = "15 minutes"
 
 
 @dataclass
@@ -126,10 +130,46 @@ def pipeline_model_alerts(messages: DataFrame, model, features=S.FEATURES) -> Da
 
 
 def merged_alerts(messages: DataFrame, forest: FrozenForest, threshold: float = S.AMOUNT_THRESHOLD) -> DataFrame:
-    """Both detectors' alerts as one channel: ``partition, offset, kind, alert``; no deduplication."""
-    rule = rule_alerts(messages, threshold).select("partition", "offset", F.lit("rule").alias("kind"), "alert")
-    model = model_alerts(messages, forest).select("partition", "offset", F.lit("model").alias("kind"), "alert")
-    return rule.unionByName(model)
+    """Both detectors' alerts as one channel: ``partition, offset, kind, alert``; no deduplication.
+
+    Each body is parsed once and gives an alert for each detector that fires.
+    """
+    body = J.with_body(M.with_text(messages), M.TEXT, list(dict.fromkeys([*forest.features, "Amount"]))).where(J.parsed())
+    values = J.project(body, ["partition", "offset", M.TEXT], {f: J.number(f) for f in dict.fromkeys([*forest.features, "Amount"])})
+    scored = forest.score(values, keep=["partition", "offset", M.TEXT, "Amount"], keep_unscorable=True)
+    rule = F.when(amount_alerts(F.col("Amount"), threshold), F.struct(F.lit("rule").alias("kind"), trim_json_space(F.col(M.TEXT)).alias("alert")))
+    model = F.when(F.col(PROBABILITY) > 0.5, F.struct(F.lit("model").alias("kind"), M.annotated_text(F.col(M.TEXT)).alias("alert")))
+    return scored.select("partition", "offset", F.inline(F.array_compact(F.array(rule, model))))
+
+
+def start_channel_writer(
+    alerts: DataFrame, channel: str, writer: str, checkpoint: str, trigger: dict | None = None, log: str | None = None
+) -> StreamingQuery:
+    """Write a detector's alert bodies, and nothing else, to a channel folder that several detectors share.
+
+    With ``log``, the alerts go there with all their columns, such as the
+    positions of their messages. Each micro-batch has folders of its own, which
+    it replaces when it is repeated.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        kafka_channel(batch).write.mode("overwrite").parquet(f"{channel}/writer={writer}/batch={batch_id}")
+        if log:
+            batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        batch.unpersist()
+
+    return (
+        alerts.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or dict(RULE_TRIGGER)))
+        .start()
+    )
+
+
+def read_channel(spark: SparkSession, channel: str) -> DataFrame:
+    """All alert bodies of a channel folder as ``value``."""
+    return spark.read.schema("value string").parquet(channel).select("value")
 
 
 # Readers --------------------------------------------------------------------
@@ -165,15 +205,19 @@ def start_archive(
     rejects_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    max_records_per_file: int | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+    max_file_age: str = MAX_FILE_AGE,
     hour_from: str = "broker",
 ) -> StreamingQuery:
     """Archive kept rows to a shared lake and rejects to their own table, parsing each message once.
 
     A micro-batch writes one unit of the lake and one folder of rejects, both
     named for the stream and the batch, so a batch repeated after a failure
-    replaces exactly what it wrote before. The trigger's interval is the
-    longest time for which a file stays open.
+    replaces exactly what it wrote before.
+
+    A file is closed before its data exceed ``max_file_bytes``. A micro-batch
+    starts every ``max_file_age`` and closes all its files, so rows never wait
+    longer for theirs; another ``trigger`` takes the place of that interval.
     """
     writer = "archive-" + hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
@@ -181,14 +225,14 @@ def start_archive(
         split = M.archive_split(batch, hour_from).persist()
         unit = batch_unit(writer, batch_id)
         kept = split.where(F.col("reason").isNull()).withColumnsRenamed({"partition": S.SOURCE_PARTITION, "offset": S.SOURCE_OFFSET})
-        write_unit(kept, lake_path, unit, replace=True, max_records_per_file=max_records_per_file)
+        write_unit(kept, lake_path, unit, replace=True, max_records_per_file=rows_within(max_file_bytes))
         M.rejected_rows(split).write.mode("overwrite").parquet(f"{rejects_path}/unit={unit}")
         split.unpersist()
 
     return (
         messages.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or dict(ARCHIVE_TRIGGER)))
+        .trigger(**(trigger or {"processingTime": max_file_age}))
         .start()
     )
 
@@ -280,14 +324,19 @@ def total_counts(partials: DataFrame, key: str = "hour") -> DataFrame:
 
 # Cases ----------------------------------------------------------------------
 
+def transaction_values(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the 31 fields and ``model`` (a true ``is_fraud``) of every readable body; a field is null unless a number."""
+    body = J.with_body(M.with_text(messages), M.TEXT, S.TRANSACTION_FIELDS, ["is_fraud"]).where(J.parsed())
+    values = {f: J.number(f) for f in S.TRANSACTION_FIELDS} | {"model": F.coalesce(J.boolean("is_fraud"), F.lit(False))}
+    return J.project(body, keep, values)
+
+
 def alert_case_parts(alerts: DataFrame) -> DataFrame:
     """One row per transaction among the readable alerts: its 31 fields, alerts by kind, first and last broker time.
 
     Equal fields make a transaction; nulls match nulls and NaN matches NaN.
     """
-    body = J.with_body(M.with_text(alerts), M.TEXT, S.TRANSACTION_FIELDS, ["is_fraud"]).where(J.parsed())
-    values = {f: J.number(f) for f in S.TRANSACTION_FIELDS} | {"model": F.coalesce(J.boolean("is_fraud"), F.lit(False))}
-    return J.project(body, ["timestamp"], values).groupBy(*S.TRANSACTION_FIELDS).agg(
+    return transaction_values(alerts, ["timestamp"]).groupBy(*S.TRANSACTION_FIELDS).agg(
         F.count_if(~F.col("model")).alias("rule_alerts"),
         F.count_if(F.col("model")).alias("model_alerts"),
         F.min("timestamp").alias("first_ts"),
@@ -303,3 +352,18 @@ def alert_cases(parts: DataFrame) -> DataFrame:
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
+
+
+def alert_sources(messages: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``partition, offset, rule_alerts, model_alerts`` of the messages that alerts (``value``) tell of, by content.
+
+    An alert belongs to every message with the same 31 fields; nulls match
+    nulls and NaN matches NaN. Alerts are counted before the join, so resends
+    don't multiply.
+    """
+    fields = F.struct(*S.TRANSACTION_FIELDS).alias("transaction")
+    told = transaction_values(alerts, []).groupBy(fields).agg(
+        F.count_if(~F.col("model")).alias("rule_alerts"), F.count_if(F.col("model")).alias("model_alerts")
+    )
+    sent = transaction_values(messages, ["partition", "offset"]).select("partition", "offset", fields)
+    return sent.join(told, "transaction").select("partition", "offset", "rule_alerts", "model_alerts")

@@ -68,18 +68,50 @@ def test_all_writers_share_one_lake(spark, sf001, scratch):
     archive(0)
     L.backfill_history(read_table(spark, sf001, "txn_history"), path, "2026-03-01--00")
     archive(1)
-    stored = lambda: Counter(map(key, lake_store.read_units(spark, path).drop("unit").select(*COLUMNS).collect()))
     history = L.as_lake_rows(read_table(spark, sf001, "txn_history"), "2026-03-01--00")
     kept = M.archived_rows(M.archive_split(messages)).withColumnsRenamed(
         {"partition": "source_partition", "offset": "source_offset"}
     )
     want = Counter(map(key, kept.unionByName(history, allowMissingColumns=True).select(*COLUMNS).collect()))
-    assert stored() == want
+
+    def stored(lake):
+        return Counter(map(key, lake_store.read_units(spark, lake).select(*COLUMNS).collect()))
+
+    assert stored(path) == want
     reader = lake_store.read_units(spark, path)
-    assert "2026-03-01--00" in lake_store.compact(spark, path)
-    assert stored() == want
-    assert Counter(map(key, reader.select(*COLUMNS).collect())) == want  # one that began before the compaction
-    assert lake_store.compact(spark, path, ["2020-01-01--00"]) == []
+    files = reader.inputFiles()
+    # Two compactions of one lake: neither touches what the other or a reader sees.
+    lake_store.compact(spark, path, f"{scratch}/second")
+    lake_store.compact(spark, path, f"{scratch}/third", ["2026-03-01--00"])
+    assert stored(path) == stored(f"{scratch}/second") == stored(f"{scratch}/third") == want
+    assert Counter(map(key, reader.select(*COLUMNS).collect())) == want and reader.inputFiles() == files
+    lake_store.compact(spark, f"{scratch}/second", f"{scratch}/again")
+    assert stored(f"{scratch}/again") == want
+    # The stream may repeat its newest micro-batch in the compacted lake, which must not double it.
+    units = {r.unit for r in lake_store.read_units(spark, f"{scratch}/second").select("unit").distinct().collect()}
+    newest = max(u for u in units if u.startswith("archive-"))
+    assert units == {"compacted", newest}
+    repeated = lake_store.read_units(spark, path).where(F.col("unit") == newest)
+    lake_store.write_unit(repeated, f"{scratch}/second", newest, replace=True)
+    assert stored(f"{scratch}/second") == want
+
+
+def test_files_keep_their_size_and_age(spark, sf001, scratch):
+    messages = read_table(spark, sf001, "txn_messages").coalesce(1)
+    topic = f"{scratch}/topic"
+    messages.where("offset % 2 = 0").write.parquet(topic)
+    stream = spark.readStream.schema(messages.schema).parquet(topic)
+    most = 5 * lake_store.ROW_BYTES
+    q = jobs.start_archive(stream, f"{scratch}/lake", f"{scratch}/rejects", f"{scratch}/progress", max_file_bytes=most, max_file_age="1 second")
+    try:
+        q.processAllAvailable()
+        early = set(lake_store.read_units(spark, f"{scratch}/lake").inputFiles())
+        messages.where("offset % 2 = 1").write.mode("append").parquet(topic)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = lake_store.read_units(spark, f"{scratch}/lake").groupBy(F.input_file_name()).count().collect()
+    assert early and len(rows) > len(early) and max(r["count"] for r in rows) <= 5
 
 
 def test_a_lake_of_rejects_only_is_empty(spark, sf001, scratch):
