@@ -152,10 +152,13 @@ def encode_documents(
     text_col: str = "text",
     with_ids: bool = False,
     with_digests: bool = True,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """One row per document: ``n_tokens`` and the SHA-256 of the ids and of the bytes decoded from them.
 
-    ``with_ids`` adds ``token_ids``; the digests can be left out. The rank file is read once, by the caller,
+    ``with_ids`` adds ``token_ids``; the digests can be left out. With
+    ``as_bytes``, the ids are little-endian bytes, two for each id if all of the
+    vocabulary fits, else four. The rank file is read once, by the caller,
     from ``tokenizer_dir`` (default: the environment's ``TOKENIZER_DIR``) and
     sent to the workers; its size is fixed. A null text counts as empty, with
     no tokens; repeated rows each get a result; other columns are ignored.
@@ -175,11 +178,14 @@ def encode_documents(
                 if with_digests:
                     columns["ids_sha256"] = [hashlib.sha256(x).hexdigest() for x in ids]
                     columns["decoded_sha256"] = [hashlib.sha256(encoder.ranks.decode(x)).hexdigest() for x in ids]
-                if with_ids:
+                if as_bytes:
+                    narrow = max(encoder.ranks.token_of) < 1 << 16
+                    columns["token_ids"] = [np.frombuffer(x, "<u2")[::2].tobytes() for x in ids] if narrow else ids
+                elif with_ids:
                     columns["token_ids"] = pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in ids], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, n_tokens long" + ", ids_sha256 string, decoded_sha256 string" * with_digests
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, schema + ", token_ids array<int>" * with_ids)
+    return rows.mapInArrow(run, schema + (", token_ids binary" if as_bytes else ", token_ids array<int>" * with_ids))

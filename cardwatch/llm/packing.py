@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import encode_documents
-from cardwatch.llm.common import ascii_lower
+from cardwatch.llm.common import ascii_lower, text_buffers
 
 SEQUENCE_TOKENS = 2048
 
@@ -77,6 +77,9 @@ def _pack(capacity: int, most_of_a_source: int):
         pieces = np.concatenate([[0], ends])
         before = np.concatenate([[0], np.cumsum(rows["length"].to_numpy())])
 
+        raw, _ = text_buffers(rows["tokens"].combine_chunks())
+        tokens = raw.view(np.uint16 if len(raw) == 2 * before[-1] else np.uint32)
+
         def lists(values: pa.Array, bounds: np.ndarray) -> pa.Array:
             return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
@@ -87,7 +90,7 @@ def _pack(capacity: int, most_of_a_source: int):
                 "first_tokens": lists(rows["first"].combine_chunks(), pieces),
                 "lengths": lists(rows["length"].combine_chunks(), pieces),
                 "n_tokens": np.diff(before[pieces]),
-                "token_ids": lists(rows["tokens"].combine_chunks().flatten(), before[pieces]),
+                "token_ids": lists(pa.array(tokens.astype(np.int32)), before[pieces]),
             }
         )
 
@@ -130,14 +133,19 @@ def pack_documents(
     # A text has at most as many tokens as bytes.
     most_pieces = docs.select(F.sum(1 + F.floor(F.octet_length(text) / capacity))).first()[0] or 0
     groups = max(1, math.ceil(most_pieces / GROUP_ROWS))
-    encoded = encode_documents(whole, tokenizer_dir, id_col="doc", with_ids=True, with_digests=False)
+    encoded = encode_documents(whole, tokenizer_dir, id_col="doc", with_digests=False, as_bytes=True)
     starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(capacity).cast("long"))
+    width = F.octet_length("token_ids") / F.col("n_tokens")
     cut = F.transform(
         starts,
-        lambda at: F.struct(at.alias("first"), F.slice("token_ids", (at + 1).cast("int"), F.lit(capacity)).alias("tokens")),
+        lambda at: F.struct(
+            at.alias("first"),
+            F.least(F.lit(capacity), F.col("n_tokens") - at).cast("long").alias("length"),
+            F.substring("token_ids", (at * width + 1).cast("int"), (capacity * width).cast("int")).alias("tokens"),
+        ),
     )
     pieces = encoded.where(F.col("n_tokens") > 0).select("doc.*", F.explode(cut).alias("piece")).select(
-        "id", "source", "cluster", "piece.*", F.size("piece.tokens").cast("long").alias("length")
+        "id", "source", "cluster", "piece.*"
     )
     return (
         pieces.withColumn("group", F.pmod(F.xxhash64("id", "first", "cluster"), F.lit(groups)))
