@@ -42,7 +42,7 @@ SERVICE_KEY = r"(?:gh[pousr]_|sk_live_|xox[abp]-|AIza)[A-Za-z0-9_-]{16,}"
 # Keys of common services, told by their prefix, and long mixed tokens; the tokens are no secrets where many owners have them.
 OWNED = SecretPattern(
     "owned",
-    SERVICE_KEY + r"|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{0,64}[0-9])(?=[A-Za-z0-9+/]{0,64}[A-Z])(?=[A-Za-z0-9+/]{0,64}[a-z])"
+    SERVICE_KEY + r"|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
     r"[A-Za-z0-9+/]{32,}",
     0,
     20,

@@ -85,3 +85,10 @@ def test_repeated_rows_and_rows_without_id_are_redacted(spark):
 def test_no_python_in_the_plan(spark):
     plan = scan_secrets(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_mixed_tokens_count_wherever_their_digit_lies(spark):
+    # The tokens are made up for the test.
+    late, never = "abcdefghij" * 8 + "7Q", "abcdefghij" * 8 + "Q"
+    found = scan_secrets(documents(spark, [f"x {late} y", f"x {never} y"])).orderBy("doc_id").collect()
+    assert [r.spans for r in found] == [f"owned:2:{2 + len(late)}", ""]
