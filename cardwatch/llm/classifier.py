@@ -2,8 +2,8 @@
 
 One classifier reads the words of a text, the other what is known about the
 page without reading it: source, language, size and layout. Few documents have
-labels. In each round, both classifiers label further documents, and each
-learns from those that the other is sure of. At the end, a model over both
+labels. In each round, both classifiers score all the others, and each learns
+from every document that the other is sure of. At the end, a model over both
 views' log-odds, fitted on labelled documents that neither has learned from,
 calibrates and combines them, and every document is scored.
 """
@@ -14,24 +14,21 @@ from typing import NamedTuple
 
 from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import ROW, numbered, saved
+from cardwatch.llm.common import saved
 
-# At most about so many labelled and so many further documents are learned from.
+# At most about so many labelled documents are learned from; of the others, all that a classifier is sure of.
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 4_000
-SAMPLE_TASKS = 2
 
 ROUNDS = 2
 SURE = 0.97
 KEEP_FROM = 0.5
 
-# Words that so many of the learned documents have are features, the most frequent first.
-WORD_DOCUMENTS = 8
+# Words are told apart by so many hash values.
 WORD_FEATURES = 1 << 14
 
 HELD_OUT = 4  # every fourth labelled document calibrates
@@ -47,8 +44,8 @@ class QualityModel(NamedTuple):
     combined: Model
 
 
-def _views(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The columns that the two classifiers read, under names of their own."""
+def _views(docs: DataFrame, kept: Column, text_col: str) -> DataFrame:
+    """What the two classifiers read, under names of their own, beside ``kept`` as ``id``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = F.length(text)
 
@@ -57,7 +54,7 @@ def _views(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     rows = docs.select(
-        F.col(id_col).alias("id"),
+        kept.alias("id"),
         F.transform(F.array(words), lambda w: F.struct(F.size(w).alias("n"), F.array_distinct(w).alias("words")))[0].alias("w"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
@@ -70,18 +67,20 @@ def _views(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     different = F.coalesce(F.try_divide(F.size("w.words"), "w.n"), F.lit(1.0))
     # A word for the order of length tells a short text from one that lacks the usual words.
     length = F.concat(F.lit("#"), F.length(F.bin("w.n")).cast("string"))
-    return rows.select("*", F.array_append("w.words", length).alias("words"), different.alias("variety"), F.log1p("w.n").alias("length")).drop("w")
+    rows = rows.select("*", F.array_append("w.words", length).alias("words"), different.alias("variety"), F.log1p("w.n").alias("length"))
+    return HashingTF(inputCol="words", outputCol="occurring", binary=True, numFeatures=WORD_FEATURES).transform(rows).drop("w", "words")
 
 
-def _text_view() -> Pipeline:
+def _text_view() -> LogisticRegression:
     """Which words occur. The penalty leaves weight only on words that tell the classes apart."""
-    words = CountVectorizer(inputCol="words", outputCol="features", minDF=WORD_DOCUMENTS, vocabSize=WORD_FEATURES, binary=True)
-    return Pipeline(stages=[words, LogisticRegression(labelCol="good", maxIter=40, regParam=0.001, elasticNetParam=1.0)])
+    return LogisticRegression(featuresCol="occurring", labelCol="good", weightCol="weight", maxIter=25, regParam=0.001, elasticNetParam=1.0)
 
 
 def _page_view() -> Pipeline:
     columns = FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol="features", numFeatures=64)
-    forest = RandomForestClassifier(labelCol="good", numTrees=10, maxDepth=6, featureSubsetStrategy="all", subsamplingRate=0.7, seed=7)
+    forest = RandomForestClassifier(
+        labelCol="good", weightCol="weight", numTrees=10, maxDepth=6, featureSubsetStrategy="all", subsamplingRate=0.7, seed=7
+    )
     return Pipeline(stages=[columns, forest])
 
 
@@ -100,22 +99,15 @@ def _scored(model: Model, rows: DataFrame, name: str) -> DataFrame:
 
 
 def _both_scored(text: Model, page: Model, views: DataFrame) -> DataFrame:
-    scored = _scored(page, _scored(text, views, "text_odds").drop("words"), "page_odds")
+    scored = _scored(page, _scored(text, views, "text_odds").drop("occurring"), "page_odds")
     return scored.drop("source", "lang", *LAYOUT).withColumn("least_odds", F.least("text_odds", "page_odds"))
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows chosen by the hash of their id, or all if there are fewer."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def train(
     docs: DataFrame,
     labels: DataFrame,
     rounds: int = ROUNDS,
     labelled_rows: int = LABELLED_ROWS,
-    unlabelled_rows: int = UNLABELLED_ROWS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel | None:
@@ -126,36 +118,32 @@ def train(
     known = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull()).select(
         F.col(id_col).alias("id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
     ).dropDuplicates(["id"])
-    ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"))
-    further = _sample(ids, unlabelled_rows).join(known, "id", "left_anti").select("id", F.lit(None).cast("double").alias("good"))
-    chosen = _sample(known, labelled_rows).union(further)
-    # The broadcast side has at most about labelled_rows + unlabelled_rows rows of 16 bytes.
-    rows = docs.join(F.broadcast(chosen.withColumnRenamed("id", "__id")), F.col(id_col) == F.col("__id"))
-    views = saved(_views(rows, id_col, text_col).join(F.broadcast(chosen), "id"), "quality_sample")
-    # Training makes many short passes over this small, bounded sample; fewer tasks make each of them faster.
-    views = views.coalesce(SAMPLE_TASKS).persist()
+    views = saved(_views(docs, F.col(id_col), text_col).join(known, "id", "left"), "quality_views").withColumn("weight", F.lit(1.0))
+    with_label = views.where(F.col("good").isNotNull())
+    share = min(1.0, labelled_rows / max(1, with_label.count()))
+    sample = with_label.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    labelled, calibration = views.where(F.col("good").isNotNull() & ~held_out), views.where(F.col("good").isNotNull() & held_out)
-    if any(x.select("good").distinct().count() < 2 for x in (labelled, calibration)):
-        views.unpersist()
+    labelled, calibration = sample.where(~held_out), sample.where(held_out)
+    kinds = {r.good: r["count"] for r in labelled.groupBy("good").count().collect()}
+    if len(kinds) < 2 or calibration.select("good").distinct().count() < 2:
         return None
     pool = views.where(F.col("good").isNull()).drop("good")
     text, page = _text_view().fit(labelled), _page_view().fit(labelled)
     for _ in range(rounds):
-        by_text, by_page = (_sure(_scored(model, pool, "odds")).persist() for model in (text, page))
+        by_text, by_page = (_sure(_scored(model, pool, "odds"), sum(kinds.values())) for model in (text, page))
         text = _text_view().fit(labelled.unionByName(by_page))
         page = _page_view().fit(labelled.unionByName(by_text))
-        by_text.unpersist()
-        by_page.unpersist()
-    combined = _combination().fit(_both_scored(text, page, calibration))
-    views.unpersist()
-    return QualityModel(text, page, combined)
+    return QualityModel(text, page, _combination().fit(_both_scored(text, page, calibration)))
+
 
+def _sure(rows: DataFrame, most_weight: int) -> DataFrame:
+    """Pseudo-labelled rows that a classifier gives either class with probability ``SURE``.
 
-def _sure(rows: DataFrame) -> DataFrame:
-    """Pseudo-labelled rows that a classifier gives either class with probability ``SURE``."""
+    All of them together weigh ``most_weight`` at most, so that they don't drown the true labels.
+    """
     chance = 1 / (1 + F.exp(-F.col("odds")))
-    return rows.where((chance >= SURE) | (chance <= 1 - SURE)).withColumn("good", (F.col("odds") > 0).cast("double")).drop("odds")
+    sure = rows.where((chance >= SURE) | (chance <= 1 - SURE)).withColumn("good", (F.col("odds") > 0).cast("double")).drop("odds")
+    return sure.withColumn("weight", F.lit(min(1.0, most_weight / max(1, sure.count()))))
 
 
 def score(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_FROM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,15 +156,21 @@ def score(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_F
     if model is None:
         none = F.lit(None).cast("double")
         return docs.select(id_col, none.alias("text_odds"), none.alias("page_odds"), none.alias("score"), F.lit(True).alias("kept"))
-    both = _both_scored(model.text, model.page, _views(docs, id_col, text_col))
+    scored = _all_scored(docs, F.col(id_col), model, text_col)
+    return scored.select(F.col("id").alias(id_col), "text_odds", "page_odds", "score").withColumn("kept", F.col("score") >= keep_from)
+
+
+def _all_scored(docs: DataFrame, kept: Column, model: QualityModel, text_col: str) -> DataFrame:
+    both = _both_scored(model.text, model.page, _views(docs, kept, text_col))
     scored = _scored(model.combined, both, "all_odds")
-    return scored.select(
-        F.col("id").alias(id_col), "text_odds", "page_odds", (1 / (1 + F.exp(-F.col("all_odds")))).alias("score")
-    ).withColumn("kept", F.col("score") >= keep_from)
+    # Emitted through a one-row generator: a filter on the score then stays above it and doesn't compute it again.
+    score = F.inline(F.array(F.struct((1 / (1 + F.exp(-F.col("all_odds")))).alias("score"))))
+    return scored.select("id", "text_odds", "page_odds", score)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_FROM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those the model rejects."""
-    rows = numbered(docs, "quality_rows")
-    rejected = score(rows, model, keep_from, ROW, text_col).where(~F.col("kept"))
-    return rows.join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)
+    """``docs`` without those the model rejects; every row is judged where it lies."""
+    if model is None:
+        return docs
+    scored = _all_scored(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), model, text_col)
+    return scored.where(F.col("score") >= keep_from).select("id.*")
