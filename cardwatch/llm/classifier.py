@@ -90,6 +90,15 @@ def _combination() -> Pipeline:
     return Pipeline(stages=[odds, LogisticRegression(labelCol="good", regParam=0.001, maxIter=15)])
 
 
+def _fit(view: LogisticRegression | Pipeline, rows: DataFrame, columns: list[str]) -> Model:
+    """Training passes over the rows many times, so they are worked out once and kept in memory or on disk."""
+    rows = rows.select(*columns, "good", "weight").persist()
+    try:
+        return view.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def _scored(model: Model, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` with the log-odds that a model gives, bounded so that no view outweighs the other without limit."""
     chance = vector_to_array("probability")[1]
@@ -128,12 +137,13 @@ def train(
     if len(kinds) < 2 or calibration.select("good").distinct().count() < 2:
         return None
     pool = views.where(F.col("good").isNull()).drop("good")
-    text, page = _text_view().fit(labelled), _page_view().fit(labelled)
+    page_columns = ["source", "lang", *LAYOUT]
+    text, page = _fit(_text_view(), labelled, ["occurring"]), _fit(_page_view(), labelled, page_columns)
     for _ in range(rounds):
         by_text, by_page = (_sure(_scored(model, pool, "odds"), sum(kinds.values())) for model in (text, page))
-        text = _text_view().fit(labelled.unionByName(by_page))
-        page = _page_view().fit(labelled.unionByName(by_text))
-    return QualityModel(text, page, _combination().fit(_both_scored(text, page, calibration)))
+        text = _fit(_text_view(), labelled.unionByName(by_page), ["occurring"])
+        page = _fit(_page_view(), labelled.unionByName(by_text), page_columns)
+    return QualityModel(text, page, _fit(_combination(), _both_scored(text, page, calibration), ["text_odds", "page_odds", "least_odds"]))
 
 
 def _sure(rows: DataFrame, most_weight: int) -> DataFrame:
