@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +35,37 @@ REMEMBERED_PIECES = 1_000_000
 NO_PAIR = np.int64(2**62)
 
 
+def _members(char_class: str) -> str:
+    """The characters below 0x10000 of a class such as ``\\p{L}``, as ranges for a bracket expression."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    codes = np.array([ord(c) for c in regex.findall(char_class, every)])
+    parts = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"{re.escape(chr(part[0]))}-{re.escape(chr(part[-1]))}" for part in parts)
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts a text into the matches of ``pattern``.
+
+    Python's own ``re`` is about three times as fast as ``regex`` but lacks its
+    classes. For the default pattern they are spelled out, as far as two-byte
+    characters go; texts with others, and other patterns, take ``regex``.
+    """
+    general = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return general
+    letters, numbers, space = map(_members, (r"\p{L}", r"\p{N}", r"\s"))
+    for written, ranges in {
+        r"[^\s\p{L}\p{N}]": f"[^{space}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"(?!\S)": f"(?![^{space}])",
+        r"\s+": f"[{space}]+",
+    }.items():
+        pattern = pattern.replace(written, ranges)
+    fast = re.compile(pattern).findall
+    return lambda text: (fast if len(text.encode("utf-16-le")) == 2 * len(text) else general)(text)
+
+
 class RankTable:
     """Ranks of a tokenizer: the bytes of each token, and the rank that each mergeable pair gets."""
 
@@ -50,6 +82,7 @@ class RankTable:
                     pairs[left << 32 | right] = rank
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
+        self.byte_pair_rank = self.merged(np.repeat(self.byte_rank, 256), np.tile(self.byte_rank, 256))
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each merged pair, or ``NO_PAIR``."""
@@ -73,48 +106,56 @@ class RankTable:
         return out
 
     def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """Token ids of pieces of at most ``width`` bytes, a power of two; arrays hold piece after piece."""
         n = len(pieces)
-        text = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(n, width)
-        length = np.array([len(p) for p in pieces])
+        text = np.frombuffer(b"".join([p.ljust(width, b"\0") for p in pieces]), np.uint8).reshape(n, width)
+        length = np.fromiter(map(len, pieces), np.int64, n)
         here = np.arange(width)
         inside = here < length[:, None]
-        token = np.where(inside, self.byte_rank[text], -1)
-        after, before = np.tile(here + 1, (n, 1)), np.tile(here - 1, (n, 1))  # the next and the last live position
+        token = np.where(inside, self.byte_rank[text], -1).ravel()
+        after = np.arange(1, n * width + 1)  # the next live position, and the last one
+        before = after - 2
         tree = np.full((n, 2 * width), NO_PAIR)
-        paired = inside[:, :-1] & inside[:, 1:]
-        rank = np.full(paired.shape, NO_PAIR)
-        rank[paired] = self.merged(token[:, :-1][paired], token[:, 1:][paired])
-        tree[:, width:-1] = np.where(rank < NO_PAIR, rank * width + here[:-1], NO_PAIR)
+        rank = self.byte_pair_rank[text[:, :-1].astype(np.int64) << 8 | text[:, 1:]]
+        tree[:, width:-1] = np.where(inside[:, 1:] & (rank < NO_PAIR), rank * width + here[:-1], NO_PAIR)
         level = width
         while level > 1:
             tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
             level //= 2
-        while len(rows := np.flatnonzero(tree[:, 1] < NO_PAIR)):
-            rank, at = np.divmod(tree[rows, 1], width)
-            gone = after[rows, at]
-            right, left = after[rows, gone], before[rows, at]
-            token[rows, at], token[rows, gone] = rank, -1
-            after[rows, at] = right
-            has_right, has_left = right < length[rows], left >= 0
-            before[rows[has_right], right[has_right]] = at[has_right]
-            leaf, value = [gone, at], [np.full(len(rows), NO_PAIR), np.full(len(rows), NO_PAIR)]
-            value[1][has_right] = self._leaf(rank[has_right], token[rows, right % width][has_right], at[has_right], width)
-            r, p = rows[has_left], left[has_left]
-            leaf.append(p)
-            value.append(self._leaf(token[r, p], rank[has_left], p, width))
-            row, node = np.concatenate([rows, rows, r]), np.concatenate(leaf) + width
-            tree[row, node] = np.concatenate(value)
-            while node[0] > 1:
-                node = node >> 1
-                tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+        tree, rows, bits = tree.ravel(), np.arange(n), width.bit_length() - 1
+        while True:
+            least = tree[2 * width * rows + 1]
+            rows, least = rows[least < NO_PAIR], least[least < NO_PAIR]
+            if not len(rows):
+                break
+            start = rows * width
+            rank, at = least >> bits, start + (least & (width - 1))
+            gone, left = after[at], before[at]
+            right = after[gone]
+            token[at], token[gone], after[at] = rank, -1, right
+            has_right, has_left = np.flatnonzero(right < start + length[rows]), np.flatnonzero(left >= start)
+            to_right, left = right[has_right], left[has_left]
+            before[to_right] = at[has_right]
+            value = np.full(2 * len(rows) + len(left), NO_PAIR)
+            value[has_right] = self._leaf(rank[has_right], token[to_right], at[has_right], width)
+            value[2 * len(rows) :] = self._leaf(token[left], rank[has_left], left, width)
+            # A piece's tree begins at twice the place of its bytes; leaves follow its inner nodes.
+            root = 2 * np.concatenate([start, start, start[has_left]])
+            node = np.concatenate([at, gone, left]) - root // 2 + width
+            tree[root + node] = value
+            for _ in range(bits):
+                node >>= 1
+                below = root + 2 * node
+                tree[root + node] = np.minimum(tree[below], tree[below + 1])
         live = token >= 0
         ids = token[live].astype("<u4").tobytes()
-        ends = np.cumsum(live.sum(axis=1)) * 4
+        ends = np.cumsum(live.reshape(n, width).sum(axis=1)) * 4
         return [ids[a:b] for a, b in zip(np.concatenate([[0], ends[:-1]]).tolist(), ends.tolist(), strict=True)]
 
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+        """The tree's entry for a pair: its rank, then its place in the piece."""
         rank = self.merged(left, right)
-        return np.where(rank < NO_PAIR, rank * width + at, NO_PAIR)
+        return np.where(rank < NO_PAIR, rank * width + (at & (width - 1)), NO_PAIR)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -125,7 +166,7 @@ class Encoder:
 
     def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = RankTable(ranks_file)
-        self.split = regex.compile(pattern).findall
+        self.split = splitter(pattern)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from cardwatch.llm import bpe
@@ -29,3 +30,11 @@ def test_ids_equal_the_public_library_and_decode_to_the_text(spark, ranks):
     got = {r[0]: tuple(r)[1:] for r in bpe.encode_documents(documents(spark, texts), with_ids=True).collect()}
     assert got == want
     assert bpe.encode_documents(documents(spark, texts).where("false")).count() == 0
+
+
+def test_both_splitters_agree_on_every_character():
+    """Texts with characters beyond two bytes are split by another engine than the rest."""
+    pairs = "".join(chr(c) + " a'"[c % 3] + chr(c) * (c % 4) for c in [*range(0xD800), *range(0xE000, 0x10000)])
+    split = bpe.splitter(bpe.SPLIT_PATTERN)
+    for text in (pairs, pairs + "\U0001f600", "\x1c\x1d a\x85 \u200b\u3000 b  ", ""):
+        assert split(text) == regex.findall(bpe.SPLIT_PATTERN, text)
