@@ -7,14 +7,16 @@ cut down in steps that lose no repeat:
 1. Each window is filed under its anchor, the least hash among its runs of a
    few tokens. Equal windows have equal anchors. Neighbouring windows mostly
    share one, so a document is a short list of segments, each with an anchor,
-   a digest of its tokens and its place.
+   a digest of its tokens and its place. Text that repeats itself closely can
+   keep one anchor for long; its segments are cut at fixed lengths, which makes
+   most of them equal.
 2. A segment with an anchor of its own holds no repeat, unless the anchor comes
    back within it. Where all segments of an anchor are equal, every window in
    them is a repeat.
 3. Of the others, one copy of each distinct segment goes to a shard with the
    rest of its anchor. An index over the shard finds the repeated windows.
-4. An anchor with very many distinct segments would fill a shard by itself.
-   Its windows are dealt one by one, by their digest, instead.
+4. An anchor whose distinct segments exceed a number of bytes would fill a
+   shard by itself. Its windows are dealt one by one, by their digest, instead.
 
 The index is the caller's: see ``fm_index`` and ``run_length_index``.
 """
@@ -24,9 +26,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +38,15 @@ from pyspark.sql import functions as F
 from cardwatch.llm.common import saved, text_buffers, text_slices
 from cardwatch.llm.tokens import Tokens, gram_hashes
 
-# Bytes of text in an index shard, on average, and distinct segments of an anchor that one shard takes.
+# Bytes of text that a task indexes, on average; and the most that one index takes, but for its last anchor.
 SHARD_BYTES = 1_500_000
-MOST_SEGMENTS = 4000
+INDEX_BYTES = 500_000
+
+# Bytes of distinct segments with one anchor that go into an index. It needs about a hundred times their memory.
+MOST_ANCHOR_BYTES = 2_000_000
+
+# Single windows sent on at once.
+WINDOW_ROWS = 50_000
 
 
 def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
@@ -65,7 +75,10 @@ def segments(tokens: Tokens, length: int, gram: int) -> tuple[np.ndarray, ...]:
     change = np.ones(len(anchor) + 1, bool)
     change[1:-1] = (anchor[1:] != anchor[:-1]) | (doc[1 : len(anchor)] != doc[: len(anchor) - 1]) | (whole[1:] != whole[:-1])
     first, last = np.flatnonzero(whole & change[:-1]), np.flatnonzero(whole & change[1:])
-    size = last - first + length
+    parts = (last - first) // length + 1
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first, last = np.repeat(first, parts) + part * length, np.repeat(last, parts)
+    size = np.minimum(last - first, length - 1) + length
 
     # Places whose hash is the anchor of some window over them; two neighbours among these with one hash are a return.
     padded = np.full(len(anchor) + 2 * (length - gram), np.uint64(2**64 - 1))
@@ -111,8 +124,9 @@ def repeated_ranges(
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(doc)), _signed(anchor), _signed(digests),
-                     pa.array(first - tokens.bounds[doc], pa.int32()), pa.array(size, pa.int32()), pa.array(returns)],
-                    names=["id", "anchor", "digest", "first", "size", "returns"],
+                     pa.array(first - tokens.bounds[doc], pa.int32()), pa.array(size, pa.int32()),
+                     pa.array(tokens.ends[first + size - 1] - tokens.starts[first], pa.int32()), pa.array(returns)],
+                    names=["id", "anchor", "digest", "first", "size", "bytes", "returns"],
                 )
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +150,21 @@ def repeated_ranges(
                         for at, window, content in found:
                             for k, v in zip(out, (w["anchor"], w["digest"], w["copies"], at, window, content), strict=True):
                                 out[k].append(v)
+                        if len(out["at"]) >= WINDOW_ROWS:
+                            yield pa.RecordBatch.from_pydict(out, schema=piece_schema)
+                            out = {k: [] for k in out}
                 yield pa.RecordBatch.from_pydict(out, schema=piece_schema)
 
     def search_shard(rows: pa.Table) -> pa.Table:
+        """Index the shard's anchors in blocks, as only segments with one anchor have to meet."""
+        rows = rows.sort_by("anchor")
+        anchor = rows["anchor"].to_numpy()
+        before = np.concatenate([[0], np.cumsum(pc.binary_length(rows["content"]).to_numpy())[:-1]])
+        block = before[np.searchsorted(anchor, anchor)] // INDEX_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(rows)]
+        return pa.concat_tables([search_block(rows.slice(a, b - a)) for a, b in pairwise(cuts)])
+
+    def search_block(rows: pa.Table) -> pa.Table:
         raw, offsets = text_buffers(rows["content"].combine_chunks())
         tokens = tokenize(raw, offsets)
         several = rows["copies"].to_numpy() > 1
@@ -163,7 +189,7 @@ def repeated_ranges(
     )
     listed = docs.select("id", "text").mapInArrow(
         list_segments,
-        f"id {docs.schema['id'].dataType.simpleString()}, anchor long, digest long, first int, size int, returns boolean",
+        f"id {docs.schema['id'].dataType.simpleString()}, anchor long, digest long, first int, size int, bytes int, returns boolean",
     )
     listed = saved(listed, job)
     shared = listed.groupBy("anchor").agg(
@@ -174,9 +200,9 @@ def repeated_ranges(
     unequal = filed.where("NOT equal")
 
     distinct = unequal.groupBy("anchor", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "size")).alias("x")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "size", "bytes")).alias("x")
     )
-    crowded = distinct.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_SEGMENTS).alias("crowded"))
+    crowded = distinct.groupBy("anchor").agg((F.sum("x.bytes") > MOST_ANCHOR_BYTES).alias("crowded"))
     wanted = distinct.join(crowded, "anchor").select(
         "x.id", F.struct("x.first", "x.size", "anchor", "digest", "copies", "crowded").alias("w")
     )

@@ -27,20 +27,32 @@ class RunLengthIndex:
         n = len(text)
         self.left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)  # bytes up to the segment's end
         self.steps: list[tuple[int, np.ndarray]] = []  # equal entries: equal stretches of so many bytes
-        packed, size = text.astype(np.uint64) + np.uint64(1), 1  # nine bits a byte; zero lies behind an end
-        for _ in range(2):
-            self.steps.append((size, packed))
+        packed = text.astype(np.uint64) + np.uint64(1)  # nine bits a byte; zero lies behind an end
+        self.steps.append((1, packed))
+        for size in (1, 2):
             packed = packed << np.uint64(9 * size) | self._behind(packed, size)
-            size *= 2
-        rank = self._ranked(packed)
+            self.steps.append((2 * size, packed))
+        key = packed << np.uint64(27) | self._behind(packed, 4) >> np.uint64(9)
+        # Doubling from seven bytes on; a rank is the first place in the order that its equals share.
+        order, rank, size = np.arange(n), np.ones(n, np.uint32), 7
         longest = int(np.diff(bounds).max(initial=0))
+        tied = np.arange(n)  # places in the order whose suffixes are not told apart yet
         while True:
+            at = order[tied]
+            if size > 7:
+                behind = np.where(self.left[at] > size // 2, rank[np.minimum(at + size // 2, n - 1)], 0)
+                key = rank[at].astype(np.uint64) << np.uint64(32) | behind.astype(np.uint64)
+            by_key = np.argsort(key)
+            key, at = key[by_key], at[by_key]
+            order[tied] = at
+            new = np.concatenate([[True], key[1:] != key[:-1]])
+            rank = rank.copy()
+            rank[at] = np.maximum.accumulate(np.where(new, tied, 0)) + 1
             self.steps.append((size, rank))
-            if size >= longest or int(rank.max()) == n:
+            tied = tied[~(new & np.concatenate([new[1:], [True]]))]
+            if size >= longest or not len(tied):
                 break
-            rank = self._ranked(rank.astype(np.uint64) << np.uint64(32) | self._behind(rank, size).astype(np.uint64))
             size *= 2
-        order = np.argsort(rank, kind="stable").astype(np.int32)
         before = text[order - 1].astype(np.int16)
         starts = np.zeros(n, bool)
         starts[bounds[:-1][np.diff(bounds) > 0]] = True
@@ -55,14 +67,6 @@ class RunLengthIndex:
         out[self.left <= size] = 0
         return out
 
-    @staticmethod
-    def _ranked(key: np.ndarray) -> np.ndarray:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(len(key), np.uint32)
-        rank[order] = np.cumsum(np.concatenate([[1], ranked[1:] != ranked[:-1]]), dtype=np.uint32)
-        return rank
-
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` share."""
         a, b = a.astype(np.int64), b.astype(np.int64)

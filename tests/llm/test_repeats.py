@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cardwatch.llm import fm_index, repeats, run_length_index
+from cardwatch.llm.tokens import byte_tokens
 from tests.llm.rows import corpus, documents
 
 
@@ -39,10 +40,11 @@ def texts(seed):
     return found
 
 
-@pytest.mark.parametrize("crowd", [4000, 1])
+@pytest.mark.parametrize("crowd", [2_000_000, 1])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeats, "MOST_SEGMENTS", crowd)
+    monkeypatch.setattr(repeats, "MOST_ANCHOR_BYTES", crowd)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 2000)
     given = texts(4)
     for length in (35, 12):
         got = fm_index.remove_repeated_passages(documents(spark, given), length).collect()
@@ -50,10 +52,11 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
         assert {r.doc_id: (r.n_words, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
-@pytest.mark.parametrize("crowd", [4000, 1])
+@pytest.mark.parametrize("crowd", [2_000_000, 1])
 def test_repeated_bytes_match_brute_force(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeats, "MOST_SEGMENTS", crowd)
+    monkeypatch.setattr(repeats, "MOST_ANCHOR_BYTES", crowd)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 2000)
     given = [t[:3000] if t else t for t in texts(5)]
     for length in (400, 90):
         got = run_length_index.remove_repeated_bytes(documents(spark, given), length).collect()
@@ -76,7 +79,7 @@ def test_indexes_find_every_repeated_window(search):
             parts, raw, bounds = segments_of(rng, 30, alphabet)
             windows = Counter(p[i : i + length] for p in parts for i in range(len(p) - length + 1))
             want = [i + length <= len(p) and windows[p[i : i + length]] > 1 for p in parts for i in range(len(p))]
-            assert search(repeats.byte_tokens(raw, bounds), length).tolist() == want
+            assert search(byte_tokens(raw, bounds), length).tolist() == want
 
 
 def test_empty_table_and_kept_text(spark):
@@ -94,3 +97,23 @@ def test_rows_without_id_are_compared(spark):
     docs = documents(spark, [passage + " x", "y " + passage, "z"]).selectExpr("nullif(doc_id, 0) AS doc_id", "text")
     rows = fm_index.remove_repeated_passages(docs, with_text=True).collect()
     assert sorted(r.kept_text for r in rows) == ["x", "y", "z"]
+
+
+@pytest.mark.parametrize("crowd", [2_000_000, 3000])
+def test_long_texts_of_one_character_or_word(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "MOST_ANCHOR_BYTES", crowd)
+    monkeypatch.setattr(repeats, "WINDOW_ROWS", 100)
+    given = ["a" * 5000, "b" + "a" * 4321 + "c", "ab" * 1500, "x y " * 700, "x " * 900 + "z", "d" * 401, "e" * 400]
+    got = run_length_index.remove_repeated_bytes(documents(spark, given)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(given, str.encode, bytes, 400)
+    got = fm_index.remove_repeated_passages(documents(spark, given)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(given, words, b" ".join, 35)
+
+
+def test_one_repeated_character_makes_equal_segments():
+    raw = np.full(1_000_000, 97, np.uint8)
+    tokens = byte_tokens(raw, np.array([0, len(raw)]))
+    _, first, size, anchor, _ = repeats.segments(tokens, 400, 32)
+    assert len(set(anchor.tolist())) == 1
+    assert set(size[:-1].tolist()) == {799}
+    assert (first[-1] + size[-1], size[-1] >= 400) == (1_000_000, True)
