@@ -124,10 +124,19 @@ def train(
 
     Returns None where the labelled documents are not of both kinds.
     """
+    return _co_trained(_labelled_views(docs, labels, id_col, text_col), rounds, labelled_rows)
+
+
+def _labelled_views(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """What the classifiers read of every document, written once, with ``good`` where a label says it."""
     known = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull()).select(
         F.col(id_col).alias("id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
     ).dropDuplicates(["id"])
-    views = saved(_views(docs, F.col(id_col), text_col).join(known, "id", "left"), "quality_views").withColumn("weight", F.lit(1.0))
+    return saved(_views(docs, F.col(id_col), text_col).join(known, "id", "left"), "quality_views")
+
+
+def _co_trained(views: DataFrame, rounds: int, labelled_rows: int) -> QualityModel | None:
+    views = views.withColumn("weight", F.lit(1.0))
     with_label = views.where(F.col("good").isNotNull())
     share = min(1.0, labelled_rows / max(1, with_label.count()))
     sample = with_label.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -163,16 +172,25 @@ def score(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_F
     own; repeated rows each get a result. Without a model (no usable labels)
     the scores are null and every document is kept.
     """
+    return _verdicts(_views(docs, F.col(id_col), text_col), model, keep_from, id_col)
+
+
+def train_and_score(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What ``score`` returns for ``docs`` with a model trained on the same documents; their texts are read once."""
+    views = _labelled_views(docs, labels, id_col, text_col)
+    return _verdicts(views.drop("good"), _co_trained(views, ROUNDS, LABELLED_ROWS), keep_from, id_col)
+
+
+def _verdicts(views: DataFrame, model: QualityModel | None, keep_from: float, id_col: str) -> DataFrame:
     if model is None:
         none = F.lit(None).cast("double")
-        return docs.select(id_col, none.alias("text_odds"), none.alias("page_odds"), none.alias("score"), F.lit(True).alias("kept"))
-    scored = _all_scored(docs, F.col(id_col), model, text_col)
-    return scored.select(F.col("id").alias(id_col), "text_odds", "page_odds", "score").withColumn("kept", F.col("score") >= keep_from)
+        return views.select(F.col("id").alias(id_col), none.alias("text_odds"), none.alias("page_odds"), none.alias("score"), F.lit(True).alias("kept"))
+    scored = _all_scored(views, model).select(F.col("id").alias(id_col), "text_odds", "page_odds", "score")
+    return scored.withColumn("kept", F.col("score") >= keep_from)
 
 
-def _all_scored(docs: DataFrame, kept: Column, model: QualityModel, text_col: str) -> DataFrame:
-    both = _both_scored(model.text, model.page, _views(docs, kept, text_col))
-    scored = _scored(model.combined, both, "all_odds")
+def _all_scored(views: DataFrame, model: QualityModel) -> DataFrame:
+    scored = _scored(model.combined, _both_scored(model.text, model.page, views), "all_odds")
     # Emitted through a one-row generator: a filter on the score then stays above it and doesn't compute it again.
     score = F.inline(F.array(F.struct((1 / (1 + F.exp(-F.col("all_odds")))).alias("score"))))
     return scored.select("id", "text_odds", "page_odds", score)
@@ -182,5 +200,5 @@ def drop_low_quality(docs: DataFrame, model: QualityModel | None, keep_from: flo
     """``docs`` without those the model rejects; every row is judged where it lies."""
     if model is None:
         return docs
-    scored = _all_scored(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), model, text_col)
+    scored = _all_scored(_views(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), text_col), model)
     return scored.where(F.col("score") >= keep_from).select("id.*")

@@ -62,8 +62,7 @@ def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of each document as scored by a classifier trained on the labelled ones."""
-    docs = read_documents(spark, tables_dir)
-    return classifier.score(docs, classifier.train(docs, read_labels(spark, tables_dir)))
+    return classifier.train_and_score(read_documents(spark, tables_dir), read_labels(spark, tables_dir))
 
 
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
