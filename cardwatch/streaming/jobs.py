@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -208,6 +209,7 @@ def start_archive(
     max_file_bytes: int = MAX_FILE_BYTES,
     max_file_age: str = MAX_FILE_AGE,
     hour_from: str = "broker",
+    max_records_per_file: int | None = None,
 ) -> StreamingQuery:
     """Archive kept rows to a shared lake and rejects to their own table, parsing each message once.
 
@@ -215,17 +217,19 @@ def start_archive(
     named for the stream and the batch, so a batch repeated after a failure
     replaces exactly what it wrote before.
 
-    A file is closed before its data exceed ``max_file_bytes``. A micro-batch
-    starts every ``max_file_age`` and closes all its files, so rows never wait
-    longer for theirs; another ``trigger`` takes the place of that interval.
+    A file is closed before its data exceed ``max_file_bytes`` or its rows
+    ``max_records_per_file``. A micro-batch starts every ``max_file_age`` and
+    closes all its files, so rows never wait longer for theirs; another
+    ``trigger`` takes the place of that interval.
     """
+    most_rows = min(rows_within(max_file_bytes), max_records_per_file or sys.maxsize)
     writer = "archive-" + hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         split = M.archive_split(batch, hour_from).persist()
         unit = batch_unit(writer, batch_id)
         kept = split.where(F.col("reason").isNull()).withColumnsRenamed({"partition": S.SOURCE_PARTITION, "offset": S.SOURCE_OFFSET})
-        write_unit(kept, lake_path, unit, replace=True, max_records_per_file=rows_within(max_file_bytes))
+        write_unit(kept, lake_path, unit, replace=True, max_records_per_file=most_rows)
         M.rejected_rows(split).write.mode("overwrite").parquet(f"{rejects_path}/unit={unit}")
         split.unpersist()
 
