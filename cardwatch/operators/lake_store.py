@@ -32,22 +32,36 @@ STORED = T.StructType(
 # Bytes of a stored row before encoding and compression: two positions, 30 doubles and a label.
 ROW_BYTES = 4 + 8 + 8 * len(S.NUMERIC_FIELDS) + 4
 
+# Rows of one hour that a task passes on in one piece, about 64 MB.
+BLOCK_ROWS = 1 << 18
+
 
 def rows_within(file_bytes: int) -> int:
     """How many rows a file may have so that its data never exceed ``file_bytes``, however badly they compress."""
     return max(1, file_bytes // ROW_BYTES)
 
 
+def _rebalanced(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys``: few files for each, while adaptive execution splits a hot one over several tasks.
+
+    It can only split between what different tasks, or different blocks of a
+    task, have written. A well compressed file gives one task very many rows,
+    so each ``BLOCK_ROWS`` rows of a task are a block.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    blocks = rows.withColumn("block", F.floor(row_in_task / BLOCK_ROWS))
+    return blocks.hint("rebalance", *keys, "block").drop("block")
+
+
 def write_unit(
     rows: DataFrame, lake: str, unit: str, replace: bool = False, max_records_per_file: int | None = None
 ) -> None:
     """Write rows with ``ingest_hour`` as one unit; ``replace`` is for a writer that repeats its own unit.
 
-    Rows are rebalanced on the hour: each hour gets few files, and adaptive
-    execution still splits a hot one over several tasks.
+    Each hour gets few files, and a hot one is split over several tasks.
     """
     known = [c for c in STORED.names if c in rows.columns and c != UNIT]
-    writer = rows.select(*known).hint("rebalance", S.INGEST_HOUR).write.mode("overwrite" if replace else "errorifexists")
+    writer = _rebalanced(rows.select(*known), S.INGEST_HOUR).write.mode("overwrite" if replace else "errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.partitionBy(S.INGEST_HOUR).parquet(f"{lake}/{UNIT}={unit}")
@@ -69,12 +83,13 @@ def compact(
     rows = read_units(spark, lake)
     writer = F.regexp_extract(UNIT, BATCH_UNIT, 1)
     newest = rows.select(UNIT).distinct().where(writer != "").groupBy(writer.alias("writer")).agg(F.max(UNIT).alias("newest"))
-    rows = rows.join(newest.select("newest"), F.col(UNIT) == F.col("newest"), "left")
+    # One row for each stream. Without the broadcast, a large lake would be shuffled by unit, each whole unit to one task.
+    rows = rows.join(F.broadcast(newest.select("newest")), F.col(UNIT) == F.col("newest"), "left")
     chosen = F.col("newest").isNull()
     if hours is not None:
         chosen = chosen & F.col(S.INGEST_HOUR).isin(sorted(set(hours)))
     rows = rows.withColumn(UNIT, F.when(chosen, COMPACTED).otherwise(F.col(UNIT))).drop("newest")
-    writer = rows.hint("rebalance", UNIT, S.INGEST_HOUR).write
+    writer = _rebalanced(rows, UNIT, S.INGEST_HOUR).write
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.partitionBy(UNIT, S.INGEST_HOUR).parquet(target)

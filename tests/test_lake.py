@@ -114,6 +114,29 @@ def test_files_keep_their_size_and_age(spark, sf001, scratch):
     assert early and len(rows) > len(early) and max(r["count"] for r in rows) <= 5
 
 
+def test_a_hot_hour_from_one_task_is_written_by_several(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake_store, "BLOCK_ROWS", 1000)
+    rows = spark.range(0, 8000, 1, 1).select(
+        F.rand(1).alias("Time"), F.rand(2).alias("V1"), F.lit("2026-03-01--00").alias(S.INGEST_HOUR)
+    )
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {size: spark.conf.get(size) for size in sizes}
+    for size in sizes:
+        spark.conf.set(size, "20k")
+    try:
+        lake_store.write_unit(rows, f"{scratch}/lake", "backfill")
+        whole = f"{scratch}/whole/unit=backfill/ingest_hour=2026-03-01--00"
+        rows.drop(S.INGEST_HOUR).write.parquet(whole)
+        lake_store.compact(spark, f"{scratch}/whole", f"{scratch}/compacted")
+    finally:
+        for size in sizes:
+            spark.conf.set(size, before[size])
+    for lake in ("lake", "compacted"):
+        stored = lake_store.read_units(spark, f"{scratch}/{lake}")
+        assert len(stored.inputFiles()) > 1
+        assert Counter(stored.select("Time", "V1").collect()) == Counter(rows.select("Time", "V1").collect())
+
+
 def test_a_lake_of_rejects_only_is_empty(spark, sf001, scratch):
     bad = read_table(spark, sf001, "txn_messages").withColumn("value", F.lit("not json").cast("binary"))
     bad.write.parquet(f"{scratch}/topic")
