@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -38,3 +39,14 @@ def test_both_splitters_agree_on_every_character():
     split = bpe.splitter(bpe.SPLIT_PATTERN)
     for text in (pairs, pairs + "\U0001f600", "\x1c\x1d a\x85 \u200b\u3000 b  ", ""):
         assert split(text) == regex.findall(bpe.SPLIT_PATTERN, text)
+
+
+def test_texts_are_cut_one_by_one():
+    """Neighbours in a batch don't change how a text is cut."""
+    rng = random.Random(7)
+    texts = ["", "it's ", " 'tis", "a'", "s", "'", "ll", "x  ", " y", "'l", "l", "'re's'", ""]
+    texts += ["".join(rng.choices("  \t\n''srtvelmd1.é\u00a0😀", k=rng.randrange(12))) for _ in range(20_000)]
+    for some in (texts, [t for t in texts if t.isascii()], [""], []):
+        pieces, before = bpe.cutter(bpe.SPLIT_PATTERN)(some)
+        found = [p.decode() for p in pieces.to_pylist()]
+        assert [found[a:b] for a, b in pairwise(before.tolist())] == [regex.findall(bpe.SPLIT_PATTERN, t) for t in some]
